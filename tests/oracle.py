@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -44,6 +45,8 @@ def _close(a, b, rel):
         na = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
         nb = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
         return na == nb
+    if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (float, np.floating)) or isinstance(b, (float, np.floating)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     return a == b

@@ -29,3 +29,23 @@ def running_max_before(df: DataFrame, group: list[str], order: str, value: str,
         .withColumn(output, F.greatest("_local", "_carry"))
         .drop("_pblk", "_local", "_carry")
     )
+
+
+def running_sums(df: DataFrame, group: list[str], order: str, values: dict[str, str],
+                 block_size: int = 100_000) -> DataFrame:
+    """Add running totals: for each ``output: value`` pair, the sum of
+    ``value`` over rows of the same ``group`` with ``order`` at or below this
+    row's (ties included). Computed per block of ``order`` plus a prefix over
+    the small per-block table."""
+    blk = F.floor(F.col(order) / F.lit(block_size)).cast("long")
+    tagged = df.withColumn("_pblk", blk)
+    per_block = tagged.groupBy(*group, "_pblk").agg(
+        *[F.sum(v).alias(f"_b_{o}") for o, v in values.items()])
+    earlier = Window.partitionBy(*group).orderBy("_pblk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(
+        *group, "_pblk", *[F.coalesce(F.sum(f"_b_{o}").over(earlier), F.lit(0)).alias(f"_c_{o}") for o in values])
+    inside = Window.partitionBy(*group, "_pblk").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    out = tagged.withColumns({f"_l_{o}": F.sum(v).over(inside) for o, v in values.items()}).join(
+        carried, [*group, "_pblk"], "left")
+    return out.withColumns({o: F.col(f"_l_{o}") + F.col(f"_c_{o}") for o in values}).drop(
+        "_pblk", *[f"_l_{o}" for o in values], *[f"_c_{o}" for o in values])
