@@ -133,16 +133,21 @@ def _with_features(blocked: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def feature_table(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, keep_position: bool = False) -> DataFrame:
     """Candidate versions (see ``candles.versions``) -> one row per series key
     with the candle columns, ``prev_close``, ``log_return`` and the features.
 
     Winner per key follows ``candles.winner_order``. Blocking is exact: every
-    kept row sees at least ``spec.halo`` earlier rows of its symbol.
+    kept row sees at least ``spec.halo`` earlier rows of its symbol. With
+    ``keep_position`` the 1-based row number within the symbol is kept as
+    ``series_pos``, so rows a fixed distance apart can be paired by an
+    equi-join instead of a window over the whole symbol.
     """
     numbered = _number_series(candidates)
     blocked = _blocked(numbered, block_rows, spec.halo)
     out = _with_features(blocked, spec).where(~F.col("_halo"))
+    if keep_position:
+        out = out.withColumn("series_pos", F.col("_pos"))
     helpers = [c for c in out.columns if c.startswith("_")]
     return out.drop(*helpers)
 

@@ -25,9 +25,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value:
+        # The warehouse is the other shared location a cluster names.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            value = f"{warehouse.rstrip('/')}/_tickwise_checkpoints"
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
             "checkpoints and intermediate tables"
         )
     return value.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """A fresh folder for one run of ``job`` under the shared checkpoint root."""
+    import uuid
+
+    return f"{checkpoint_root(spark)}/{job}/{run or uuid.uuid4().hex}"
