@@ -121,6 +121,17 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions_with_order(candidates: DataFrame) -> DataFrame:
+    """Like ``latest_versions`` but keeping the winner-rule columns, so the
+    result can itself be merged again later."""
+    w = Window.partitionBy(*KEY).orderBy(*winner_order())
+    return (
+        candidates.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select(*CANDLE_COLUMNS, "_src", "_part", "_off")
+    )
+
+
 def upsert_candles(archive: DataFrame, topic_records: DataFrame) -> DataFrame:
     """Merge decoded topic records into the archive, latest revision wins."""
     return latest_versions(versions(archive, topic_records))
