@@ -1,0 +1,24 @@
+"""Every job that has reference SQL must return the same rows as DuckDB
+running that SQL over the same tables (on the small and the odd tables)."""
+
+import pytest
+
+from oracle import assert_same
+from tickwise.plans import feed, market, results
+from tickwise.plans import sql as reference_sql
+
+MODULES = [market, results, feed]
+
+
+def job(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_matches_reference_sql(spark, request, which, name):
+    tables = request.getfixturevalue(which)
+    assert_same(job(name)(spark, tables), reference_sql.load(name), tables, rel=1e-6)

@@ -60,7 +60,7 @@ def five_decimals(x: Column) -> Column:
     """Fixed-point text with exactly five decimals, rounded to nearest
     (ties to even) on the decimal value of the double."""
     dec = x.try_cast("decimal(38,18)")
-    return F.format_string("%.5f", F.bround(dec, 5))
+    return F.bround(dec, 5).cast("decimal(38,5)").cast("string")
 
 
 def watchlist_forecasts(spark: SparkSession, predictions: DataFrame, watchlist=DEFAULT_WATCHLIST) -> DataFrame:
