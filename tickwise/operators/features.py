@@ -61,7 +61,9 @@ def _number_series(candidates: DataFrame) -> DataFrame:
     The winner pick and the numbering share one shuffle on (symbol, day); a
     day holds at most 1440 one-minute keys, so no window group is unbounded.
     """
-    day = candidates.withColumn("_day", epoch_day(F.col("interval_start")))
+    # The explicit filter keeps both uses of ``winners`` identical, so the
+    # count branch reuses the shuffle instead of scanning again.
+    day = candidates.withColumn("_day", epoch_day(F.col("interval_start"))).where(F.col("_day").isNotNull())
     by_day = Window.partitionBy("symbol", "_day")
     pick = by_day.orderBy(F.col("interval_start"), *winner_order())
     winners = (
