@@ -103,8 +103,12 @@ def versions(archive: DataFrame | None = None, topic_records: DataFrame | None =
 
 def winner_order() -> list[Column]:
     """Latest emit time first (unparseable oldest); then topic over archive,
-    the greater (partition, offset), the greater close, then volume."""
-    return [F.col(c).desc_nulls_last() for c in ("_emit", "_src", "_part", "_off", "close", "volume")]
+    the greater (partition, offset), the greater close, then volume. Versions
+    still tied are ordered by their remaining values, so the pick never
+    depends on input order."""
+    ranked = ("_emit", "_src", "_part", "_off", "close", "volume", "open", "high", "low",
+              "source", "granularity", "timestamp")
+    return [F.col(c).desc_nulls_last() for c in ranked]
 
 
 def latest_versions(candidates: DataFrame) -> DataFrame:

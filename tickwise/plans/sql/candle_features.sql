@@ -1,7 +1,9 @@
 WITH ranked AS (
   SELECT *, row_number() OVER (
       PARTITION BY symbol, interval_start
-      ORDER BY TRY_CAST("timestamp" AS TIMESTAMPTZ) DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) AS rk
+      ORDER BY TRY_CAST("timestamp" AS TIMESTAMPTZ) DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST,
+               open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, source DESC NULLS LAST,
+               granularity DESC NULLS LAST, "timestamp" DESC NULLS LAST) AS rk
   FROM candles WHERE symbol IS NOT NULL AND interval_start IS NOT NULL
 ), s AS (SELECT * EXCLUDE (rk) FROM ranked WHERE rk = 1),
 l1 AS (
