@@ -1,11 +1,11 @@
-"""Every job that has reference SQL must return the same rows as DuckDB
+"""Every job that has expected SQL must return the same rows as DuckDB
 running that SQL over the same tables (on the small and the odd tables)."""
 
 import pytest
 
 from oracle import assert_same
 from tickwise.plans import feed, market, quality, results
-from tickwise.plans import sql as reference_sql
+from tickwise.plans import sql as expected_sql
 
 MODULES = [market, results, feed, quality]
 
@@ -17,8 +17,8 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", expected_sql.available())
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_expected_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
-    assert_same(job(name)(spark, tables), reference_sql.load(name), tables, rel=1e-6)
+    assert_same(job(name)(spark, tables), expected_sql.load(name), tables, rel=1e-6)
