@@ -192,15 +192,18 @@ def invalid_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candle_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys with two or more distinct versions: how many, and whether the
-    winning version shrank the volume, as a late partial candle does."""
+    winning version shrank the volume, as a late partial candle does.
+
+    The winner is picked over every row (a topic copy of a tuple can win
+    where its archive copy would not); versions are distinct value tuples,
+    nulls equal. One shuffle by key serves the whole aggregation."""
     cands = C.versions(archive(spark, tables_dir), topic_records(spark, tables_dir))
     tuple_cols = ["timestamp", "open", "high", "low", "close", "volume"]
-    # One shuffle by key serves both the de-duplication and the aggregation.
-    distinct = cands.repartition("symbol", "interval_start").dropDuplicates(
-        ["symbol", "interval_start", *tuple_cols])
-    order = F.struct(*[F.col(c) for c in ("_emit", "_src", "_part", "_off", "close", "volume")])
-    audit = distinct.groupBy("symbol", "interval_start").agg(
-        F.count(F.lit(1)).alias("versions"),
+    order = F.struct(*[
+        F.col(c) for c in ("_emit", "_src", "_part", "_off", "close", "volume", "open", "high", "low",
+                           "source", "granularity", "timestamp")])
+    audit = cands.groupBy("symbol", "interval_start").agg(
+        F.count_distinct(F.struct(*tuple_cols)).alias("versions"),
         F.max_by(F.struct("timestamp", "volume"), order).alias("_win"),
         F.max("volume").alias("max_volume"),
     ).where(F.col("versions") >= 2)
