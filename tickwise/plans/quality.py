@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.times import hour_start
 from tickwise.operators import candles as C
+from tickwise.operators.dominance import RADIX_BITS, dominance_counts
 from tickwise.operators.prefix import running_max_before
 from tickwise.sources.tables import read_table
 
@@ -71,3 +72,40 @@ def topic_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(ok & ~redelivery & (F.col("offset") > F.col("_first_key")), 1)).alias("revisions"),
         F.count(F.when(ok & (F.col("interval_start") < F.col("_max_before")), 1)).alias("out_of_order"),
     )
+
+
+def revisions_beyond_horizon(spark: SparkSession, tables_dir: str, n: int = C.DEFAULT_RETAINED,
+                             w: int = C.MIN_RETAINED) -> DataFrame:
+    """Topic revisions too old for a live job keeping ``n`` candles per
+    symbol to correct exactly, given that a feature row depends on ``w``
+    earlier candles.
+
+    Arrival order: every archive row, then topic records by (offset,
+    partition). A usable topic record is a revision when its key arrived
+    before it; ``newer_keys`` counts the symbol's distinct minutes greater
+    than its own that arrived before it -- a dominance count over (arrival,
+    minute), computed exactly without pairing records."""
+    topic = read_table(spark, tables_dir, "candle_topic")
+    width = topic.agg(F.max("partition")).scalar()
+    records = C.accepted_records(C.decode_candle_topic(topic)).select(
+        "partition", "offset", "symbol", "interval_start",
+        # Arrival coordinate: 0 for the archive, then (offset, partition) in order.
+        (F.lit(1) + F.col("offset") * (F.coalesce(width, F.lit(0)) + 1) + F.col("partition")).alias("y"))
+    archive = read_table(spark, tables_dir, "candles").where(
+        F.col("symbol").isNotNull() & F.col("interval_start").isNotNull()).select(
+        "symbol", "interval_start", F.lit(0).cast("long").alias("y"))
+    first = archive.unionByName(records.select("symbol", "interval_start", "y")).groupBy(
+        "symbol", "interval_start").agg(F.min("y").alias("first_y"))
+    revisions = records.join(first, ["symbol", "interval_start"]).where(F.col("first_y") < F.col("y")).select(
+        "partition", "offset", "symbol", "interval_start", "y",
+        F.monotonically_increasing_id().alias("qid")).persist()
+    top = records.agg(F.max("y")).first()[0] or 0
+    levels = max(1, -(-int(top).bit_length() // RADIX_BITS))
+    counts = dominance_counts(
+        first.select("symbol", F.col("first_y").alias("y"), F.col("interval_start").alias("m")),
+        revisions.select("symbol", "qid", F.col("y").alias("c"), F.col("interval_start").alias("x")),
+        ["symbol"], levels)
+    out = revisions.join(counts, "qid").select(
+        "partition", "offset", "symbol", "interval_start", F.col("count").alias("newer_keys"),
+        (F.col("count") >= F.lit(n - w)).alias("beyond_horizon"))
+    return out
