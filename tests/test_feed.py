@@ -114,3 +114,18 @@ def test_decoder_matches_python(spark, odd):
     got = sorted((r.frame_offset, r.event_pos, r.trade_pos, r.symbol, r.price, r.size)
                  for r in feed.decode_feed_frames(spark, odd).collect())
     assert got == python_trades(frames)
+
+
+def test_text_frames_and_result_time_round_trip(spark, tmp_path):
+    from tickwise.functions.times import format_result_time, parse_result_time
+    from tickwise.operators import feed as FD
+    from tickwise.sources.feed import read_feed
+
+    (tmp_path / "frames.txt").write_text(
+        json.dumps({"channel": "market_trades", "events": [{"trades": [trade("AAA", "00:00:05", 1, 1, 1)]}]})
+        + "\n{broken\n")
+    frames = FD.classify_frames(read_feed(spark, str(tmp_path / "frames.txt"), fmt="text"))
+    assert sorted(r.channel or "" for r in frames.collect()) == ["", "market_trades"]
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 1, 500000),)], "t timestamp")
+    back = df.select(parse_result_time(format_result_time(F.col("t"))).alias("x")).first().x
+    assert back == dt.datetime(2024, 1, 1, 0, 0, 1, 500000)

@@ -42,3 +42,12 @@ def test_percentile_interpolates(spark):
                                   PREDICTIONS)
     log = spark.createDataFrame([("r", 0, None, 1.0, 4, 0, 1.0)], BATCH_LOG)
     assert MT.run_summary(log, preds).first().p95_latency_seconds == pytest.approx(8.95)
+
+
+def test_metrics_rewrite_replaces_rows(spark, tmp_path):
+    log = spark.createDataFrame([("r", i, None, 1.0 + i, 1, 1, 10.0) for i in range(3)], BATCH_LOG)
+    rows = MT.run_metrics_from_batch_log(log, spark.createDataFrame([], PREDICTIONS))
+    path = str(tmp_path / "metrics")
+    MT.write_run_metrics(rows, path)
+    MT.write_run_metrics(rows, path)
+    assert spark.read.parquet(path).count() == 3

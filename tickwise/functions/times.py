@@ -77,3 +77,9 @@ def hour_start(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Fractional seconds from ``earlier`` to ``later``, to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS))
+
+
+def format_result_time(ts: Column) -> Column:
+    """Timestamp -> 'yyyy-MM-dd HH:mm:ss.SSSSSS' text in UTC, the
+    interchange form read back by ``parse_result_time``."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import json as J
 from tickwise.functions.times import floor_epoch_seconds, parse_iso_time
-from tickwise.schemas import CANDLE_COLUMNS
+from tickwise.schemas import CANDLE_COLUMNS, CANDLES
 
 KEY = ["symbol", "interval_start"]
 PRICE_COLUMNS = ["open", "high", "low", "close"]
@@ -58,6 +58,11 @@ def ohlcv(trades: DataFrame, width_seconds: int = 60, order_by=("trade_time", "s
     )
 
 
+def conform_candles(df: DataFrame) -> DataFrame:
+    """Cast to the candle schema and keep exactly its ten columns."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CANDLES.fields])
+
+
 def candle_records(bars: DataFrame, source: str, emit_time: Column | None = None,
                    granularity: str = "1m") -> DataFrame:
     """Decorate bars as ten-field candle records: emit time text, source and

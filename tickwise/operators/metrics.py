@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.prefix import running_sums
+from tickwise.sources.sinks import overwrite_partitions
 
 P95 = 0.95
 
@@ -150,3 +151,9 @@ def batch_count_reconciliation(batch_log: DataFrame, predictions: DataFrame) ->
     return both.select(
         "run_id", "batch_id", "logged_rows", "logged_forecasts",
         rows.alias("stored_rows"), forecasts.alias("stored_forecasts"), status.alias("status"))
+
+
+def write_run_metrics(metrics: DataFrame, path: str) -> None:
+    """Store rebuilt metrics rows keyed by (run_id, batch_id): a rerun
+    replaces the partitions it recomputes instead of appending copies."""
+    overwrite_partitions(metrics, path, ["run_id", "batch_id"])
