@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import candles as C
 from tickwise.operators import feed as FD
+from tickwise.sources.sinks import overwrite_partitions
 from tickwise.sources.tables import read_table
+from tickwise.sources.topic import publish_records
 
 FEED_SOURCE = "tradefeed-ws"
 
@@ -89,3 +91,31 @@ def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = FeedView(spark, tables_dir)
     flagged = FD.flag_late(view.accepted, view.clocks)
     return FD.frame_health(view.frames, view.elements, flagged)
+
+
+def run_collector(spark: SparkSession, tables_dir: str, output_dir: str, run_id: str,
+                  products: list[str] | None = None, bootstrap_servers: str | None = None,
+                  topic: str | None = None) -> dict:
+    """The collector as a batch job with its side effects:
+
+    * publish every closed candle as a topic record keyed by symbol, value as
+      JSON stamped with its emit time, oldest minute first per symbol (to a
+      broker when one is given, else to ``output_dir/topic``);
+    * quarantine unparseable frames and rejected trades under ``run_id``;
+    * return how many candles were published and how many trades were late.
+    """
+    out = output_dir.rstrip("/")
+    view = FeedView(spark, tables_dir)
+    records = C.candle_records(closed_feed_candles(view, products), FEED_SOURCE)
+    encoded = C.encode_candle_records(records)
+    publish_records(encoded, bootstrap_servers=bootstrap_servers, topic=topic, landed_path=f"{out}/topic")
+    bad_frames = view.frames.where(F.col("channel").isNull()).select(
+        "frame_offset", F.lit(None).cast("int").alias("event_pos"), F.lit(None).cast("int").alias("trade_pos"),
+        F.lit("unparseable").alias("reason"))
+    bad_trades = view.elements.where(F.col("reason").isNotNull()).select(
+        "frame_offset", "event_pos", "trade_pos", "reason")
+    overwrite_partitions(bad_frames.unionByName(bad_trades).withColumn("run_id", F.lit(run_id)),
+                         f"{out}/quarantine", ["run_id"])
+    late = FD.flag_late(view.accepted, view.clocks).where(F.col("late")).count()
+    published = spark.read.parquet(f"{out}/topic").count() if not bootstrap_servers else None
+    return {"published": published, "late_trades": late}
