@@ -119,3 +119,17 @@ def run_collector(spark: SparkSession, tables_dir: str, output_dir: str, run_id:
     late = FD.flag_late(view.accepted, view.clocks).where(F.col("late")).count()
     published = spark.read.parquet(f"{out}/topic").count() if not bootstrap_servers else None
     return {"published": published, "late_trades": late}
+
+
+def run_late_trade_repair(spark: SparkSession, tables_dir: str, table_base: str) -> str:
+    """Upsert the corrected candles of late-trade keys into the candle table
+    (a new snapshot): each correction is stamped with the repair time, so it
+    wins over the record it replaces."""
+    from tickwise.sources.sinks import SnapshotStore
+
+    store = SnapshotStore(spark, table_base)
+    current = store.latest_path()
+    table = spark.read.schema(C.CANDLES).parquet(current) if current else read_table(spark, tables_dir, "candles")
+    repaired = late_trade_repair(spark, tables_dir).select("symbol", "interval_start", *C.VALUE_COLUMNS)
+    corrections = C.candle_records(repaired, FEED_SOURCE)
+    return store.write(C.latest_versions(C.versions(table, None).unionByName(C.versions(corrections, None))))

@@ -10,7 +10,9 @@ from tickwise.operators import candles as C
 from tickwise.operators.features import complete_features, feature_table
 from tickwise.operators.scoring import FORECAST, score_tree_models
 from tickwise.schemas import FEATURE_COLUMNS, TRADES
+from tickwise.sources.sinks import SnapshotStore, overwrite_partitions
 from tickwise.sources.tables import read_table
+from tickwise.sources.topic import publish_records
 
 # Symbols kept by select_product_trades when no list is given.
 DEFAULT_PRODUCT_LIST = "QZR-USD, VLM-EUR"
@@ -231,3 +233,55 @@ def model_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("trees", F.lit(0)).cast("long").alias("trees"),
         (F.coalesce("trees", F.lit(0)) > 0).alias("has_model"),
     )
+
+
+# -------------------------------------------------------------- runners
+# Jobs above return DataFrames; these perform the matching writes. Every
+# write either creates a new snapshot or replaces exactly its own partitions.
+
+def run_topic_decode(spark: SparkSession, tables_dir: str, output_dir: str, run_id: str) -> None:
+    """Decoded records and the quarantine of unusable ones, under ``run_id``."""
+    decoded = topic_decoded(spark, tables_dir).persist()
+    out = output_dir.rstrip("/")
+    overwrite_partitions(C.accepted_records(decoded).withColumn("run_id", F.lit(run_id)), f"{out}/records", ["run_id"])
+    overwrite_partitions(C.rejected_records(decoded).withColumn("run_id", F.lit(run_id)), f"{out}/quarantine", ["run_id"])
+    decoded.unpersist()
+
+
+def run_upsert(spark: SparkSession, tables_dir: str, table_base: str, quarantine_path: str, run_id: str) -> str:
+    """Write the merged candle table as a new snapshot (readers keep the
+    previous one until it commits) and quarantine unusable topic records."""
+    decoded = topic_decoded(spark, tables_dir).persist()
+    merged = C.upsert_candles(archive(spark, tables_dir), C.accepted_records(decoded))
+    path = SnapshotStore(spark, table_base).write(merged)
+    overwrite_partitions(C.rejected_records(decoded).withColumn("run_id", F.lit(run_id)), quarantine_path, ["run_id"])
+    decoded.unpersist()
+    return path
+
+
+def run_history_update(spark: SparkSession, tables_dir: str, history_base: str,
+                       n: int = C.DEFAULT_RETAINED, keep: int = 2) -> str:
+    """Merge the topic batch into the newest committed history snapshot (the
+    archive when there is none), keep the newest ``n`` per symbol, write a
+    new snapshot, and only then prune older snapshots this run wrote."""
+    store = SnapshotStore(spark, history_base)
+    current = store.latest_path()
+    history = spark.read.schema(C.CANDLES).parquet(current) if current else archive(spark, tables_dir)
+    merged = C.retain_recent(C.upsert_candles(history, topic_records(spark, tables_dir)), n)
+    path = store.write(merged.select(*C.CANDLE_COLUMNS))
+    store.prune(keep)
+    return path
+
+
+def run_candle_validation(spark: SparkSession, tables_dir: str, quarantine_path: str, run_id: str) -> None:
+    """Write every archive row breaking a candle rule, with its problems."""
+    overwrite_partitions(C.invalid_candles(archive(spark, tables_dir)).withColumn("run_id", F.lit(run_id)),
+                         quarantine_path, ["run_id"])
+
+
+def publish_archive(spark: SparkSession, tables_dir: str, *, bootstrap_servers: str | None = None,
+                    topic: str | None = None, landed_path: str | None = None) -> None:
+    """Publish archived candles to the candle topic keyed by symbol, oldest
+    minute first within a symbol."""
+    publish_records(C.encode_candle_records(archive(spark, tables_dir)),
+                    bootstrap_servers=bootstrap_servers, topic=topic, landed_path=landed_path)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickwise.operators import metrics as MT
 from tickwise.operators import reports as R
 from tickwise.schemas import PREDICTIONS, RUN_METRICS
+from tickwise.session import job_folder
+from tickwise.sources.sinks import delete_path, overwrite_partitions
 from tickwise.sources.tables import read_or_empty, read_table, table_path
 
 
@@ -118,3 +120,25 @@ def system_metrics_series(spark, tables_dir):
 def rebanded_risk(spark, tables_dir, high: float = R.HIGH_THRESHOLD, medium: float = R.MEDIUM_THRESHOLD):
     """Stored forecasts re-banded with the given thresholds."""
     return R.rebanded_risk(predictions(spark, tables_dir), high, medium)
+
+
+def rewrite_deduped_sink(spark: SparkSession, sink_path: str) -> int:
+    """Clean a prediction sink partitioned by ``batch_id`` in place: only
+    the batch partitions holding a repeated (batch_id, symbol, interval_start)
+    are rewritten, each replaced as a whole at job commit. Returns how many
+    partitions were rewritten."""
+    sink = spark.read.schema(PREDICTIONS).parquet(sink_path)
+    repeated = sink.groupBy("batch_id", "symbol", "interval_start").count().where(F.col("count") > 1).select(
+        "batch_id").distinct()
+    changed = sink.join(repeated, "batch_id", "left_semi")
+    # Stage the cleaned rows first: the overwrite must not read the files it
+    # is replacing.
+    staging = job_folder(spark, "rewrite_deduped_sink")
+    R.dedupe_replayed(changed).write.parquet(staging)
+    cleaned = spark.read.schema(PREDICTIONS).parquet(staging)
+    count = cleaned.select("batch_id").distinct().count()
+    if count:
+        overwrite_partitions(cleaned.select(*[c for c in PREDICTIONS.fieldNames() if c != "batch_id"], "batch_id"),
+                             sink_path, ["batch_id"])
+    delete_path(spark, staging)
+    return count
