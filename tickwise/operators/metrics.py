@@ -6,8 +6,9 @@ prediction sink as Spark aggregations keyed by run, so a restart or a replay
 never corrupts them.
 
 Percentiles are exact and interpolate linearly between sorted values at rank
-q*(n-1), like numpy's default: Spark's ``percentile`` aggregate, fed with
-per-value frequencies so repeated latencies are stored once.
+q*(n-1), like numpy's default. Whole-run figures use ``exact_quantiles``
+(bucket refinement, no group held in one task); running figures per batch use
+Spark's ``percentile`` with per-value frequencies over a window per run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.prefix import running_sums
+from tickwise.operators.quantiles import exact_quantiles
 from tickwise.sources.sinks import overwrite_partitions
 
 P95 = 0.95
@@ -99,13 +101,13 @@ def run_summary(batch_log: DataFrame, predictions: DataFrame) -> DataFrame:
         F.sum("message_count").alias("total_messages"),
         F.sum("prediction_count").alias("total_predictions"),
         F.avg("processing_time_ms").alias("avg_processing_time_ms"),
-        F.percentile("processing_time_ms", P95).alias("p95_processing_time_ms"),
     )
-    lat = distinct_latencies(predictions).groupBy("run_id").agg(
-        (F.sum(F.col("latency_seconds") * F.col("freq")) / F.sum("freq")).alias("avg_latency_seconds"),
-        F.percentile(F.col("latency_seconds"), F.lit(P95), F.col("freq")).alias("p95_latency_seconds"),
-    )
-    out = runs.join(lat, "run_id", "left")
+    proc_p95 = exact_quantiles(batch_log, ["run_id"], "processing_time_ms", {"p95_processing_time_ms": P95})
+    lats = distinct_latencies(predictions)
+    lat = lats.groupBy("run_id").agg(
+        (F.sum(F.col("latency_seconds") * F.col("freq")) / F.sum("freq")).alias("avg_latency_seconds"))
+    lat_p95 = exact_quantiles(lats, ["run_id"], "latency_seconds", {"p95_latency_seconds": P95}, weight="freq")
+    out = runs.join(proc_p95, "run_id", "left").join(lat, "run_id", "left").join(lat_p95, "run_id", "left")
     return out.select(
         "run_id",
         F.coalesce("runtime_seconds", F.lit(0.0)).alias("runtime_seconds"),

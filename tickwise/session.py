@@ -43,3 +43,15 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{job}/{run or uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage: Spark's reliable checkpoint when the
+    context has a checkpoint folder, else a table written under the shared
+    checkpoint root and read back."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = job_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
