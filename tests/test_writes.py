@@ -32,3 +32,5 @@ def test_live_stream_resumes_without_duplicates(spark, small, tmp_path):
     assert first == keys
     log = spark.read.parquet(f"{folder}/batch_log").first()
     assert log.message_count == first
+    metrics = spark.read.parquet(f"{folder}/metrics").collect()
+    assert len(metrics) == 1 and metrics[0].total_messages == first and metrics[0].batch_count == 1
