@@ -96,9 +96,9 @@ def revisions_beyond_horizon(spark: SparkSession, tables_dir: str, n: int = C.DE
         "symbol", "interval_start", F.lit(0).cast("long").alias("y"))
     first = archive.unionByName(records.select("symbol", "interval_start", "y")).groupBy(
         "symbol", "interval_start").agg(F.min("y").alias("first_y"))
+    # The arrival coordinate is unique per record, so it doubles as the query id.
     revisions = records.join(first, ["symbol", "interval_start"]).where(F.col("first_y") < F.col("y")).select(
-        "partition", "offset", "symbol", "interval_start", "y",
-        F.monotonically_increasing_id().alias("qid")).persist()
+        "partition", "offset", "symbol", "interval_start", "y", F.col("y").alias("qid"))
     top = records.agg(F.max("y")).first()[0] or 0
     levels = max(1, -(-int(top).bit_length() // RADIX_BITS))
     counts = dominance_counts(
