@@ -16,14 +16,14 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.times import floor_epoch_seconds
+from tickwise.functions.times import epoch_day, floor_epoch_seconds
 from tickwise.operators import feed as FD
 from tickwise.operators.candles import VALUE_COLUMNS, encode_candle_records
 from tickwise.schemas import FEED_FRAMES, TRADES
 from tickwise.session import ensure_utc, job_folder
 from tickwise.sources.sinks import overwrite_partitions
 from tickwise.sources.topic import read_landed_stream
-from tickwise.streaming.state import BatchState
+from tickwise.streaming.state import BatchState, DayVersionedState
 
 KEY = ["symbol", "interval_start"]
 
@@ -70,29 +70,39 @@ class IncrementalCandles:
         self.order_cols = order_cols
         self.finish = finish
         self.publish = publish
-        self.state = BatchState(spark, f"{folder}/state")
+        self.state = DayVersionedState(spark, f"{folder}/state")
         self.clock_state = BatchState(spark, f"{folder}/clock")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         got = self.extract(batch, batch_id)
         trades = got.trades.persist()
-        previous = self.state.read_before(batch_id)
         prev_clock_df = self.clock_state.read_before(batch_id)
         prev_clock = prev_clock_df.first()["clock"] if prev_clock_df is not None else None
         clocks = [c for c in (prev_clock, got.clock) if c is not None]
         clock = max(clocks) if clocks else None
 
-        fresh = partial_bars(trades, self.order_cols)
+        fresh = partial_bars(trades, self.order_cols).withColumn("_day", epoch_day(F.col("interval_start"))).persist()
+        touched_days = {r["_day"] for r in fresh.select("_day").distinct().collect()}
+        # Days whose minutes this batch's clock closes for the first time.
+        closing_days = set()
+        if clock is not None:
+            stored = self.state.days()
+            first = (prev_clock - 60) // 86400 if prev_clock is not None else min(stored + [clock // 86400])
+            closing_days = {d for d in stored if first <= d <= (clock - 60) // 86400}
+        previous = self.state.read_before(batch_id, days=touched_days | closing_days)
+        if previous is not None:
+            previous = previous.withColumn("_day", epoch_day(F.col("interval_start")))
         stacked = fresh if previous is None else previous.unionByName(fresh)
-        merged = merge_partials(stacked).persist()
-        self.state.write(batch_id, merged)
+        merged = merge_partials(stacked).withColumn("_day", epoch_day(F.col("interval_start"))).persist()
+        if touched_days:
+            self.state.write(batch_id, merged.where(F.col("_day").isin(list(touched_days))))
         self.clock_state.write(batch_id, self.spark.createDataFrame([(clock,)], "clock long"))
 
         if clock is not None:
             closed_now = F.col("interval_start") + 60 <= F.lit(clock)
             closed_before = (F.col("interval_start") + 60 <= F.lit(prev_clock)) if prev_clock is not None else F.lit(False)
             touched = fresh.select(*KEY).withColumn("_touched", F.lit(True))
-            emit = merged.join(touched, KEY, "left").where(
+            emit = merged.drop("_day").join(touched, KEY, "left").where(
                 closed_now & (F.col("_touched").isNotNull() | ~closed_before)).drop("_touched")
             out = self.finish(emit).withColumn("batch_id", F.lit(batch_id).cast("long"))
             overwrite_partitions(out, f"{self.folder}/published", ["batch_id"])
@@ -104,6 +114,7 @@ class IncrementalCandles:
                 "batch_id", F.lit(batch_id).cast("long"))
             overwrite_partitions(late, f"{self.folder}/late_counts", ["batch_id"])
         merged.unpersist()
+        fresh.unpersist()
         trades.unpersist()
 
 

@@ -8,43 +8,59 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import candles as C
 from tickwise.operators import feed as FD
+from tickwise.functions.times import epoch_day
 from tickwise.schemas import CANDLE_COLUMNS, FEED_FRAMES
 from tickwise.session import ensure_utc, job_folder
 from tickwise.sources.sinks import overwrite_partitions
 from tickwise.sources.tables import read_table
 from tickwise.sources.topic import read_landed_stream, read_topic_stream
 from tickwise.streaming.candles import run_foreach_batch, write_quarantine
-from tickwise.streaming.state import BatchState
+from tickwise.streaming.state import DayVersionedState
 
 
 class CandleUpsert:
     """foreachBatch handler: merge each batch of topic records into the
     candle table by the winner rule. The table keeps the rule's ordering
-    columns, so the result does not depend on arrival order or batching;
-    each version is committed as a whole snapshot."""
+    columns, so the result does not depend on arrival order or batching. It
+    is stored by UTC day (seeded from the archive as version -1), and a batch
+    rewrites only the days its records touch."""
+
+    SEED = -1
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame):
         self.spark = spark
         self.folder = folder
         self.archive = archive
-        self.table = BatchState(spark, f"{folder}/table")
+        self.table = DayVersionedState(spark, f"{folder}/table")
+
+    def _seed(self) -> None:
+        if not self.table.days():
+            seed = C.latest_versions_with_order(C.versions(self.archive, None))
+            self.table.write(self.SEED, seed.withColumn("_day", epoch_day(F.col("interval_start"))))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._seed()
         decoded = C.decode_candle_topic(batch).persist()
         overwrite_partitions(C.rejected_records(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")),
                              f"{self.folder}/quarantine", ["batch_id"])
-        current = self.table.read_before(batch_id)
-        if current is None:
-            base = C.versions(self.archive, None)
-        else:
-            base = current.withColumn("_emit", C.parse_iso_time(F.col("timestamp")))
-        merged = C.latest_versions_with_order(base.unionByName(C.versions(None, C.accepted_records(decoded))))
-        self.table.write(batch_id, merged)
+        incoming = C.versions(None, C.accepted_records(decoded)).withColumn(
+            "_day", epoch_day(F.col("interval_start"))).persist()
+        days = {r["_day"] for r in incoming.select("_day").distinct().collect()}
+        if days:
+            current = self.table.read_before(batch_id, days=days)
+            candidates = incoming.drop("_day")
+            if current is not None:
+                current = current.select(*CANDLE_COLUMNS, "_src", "_part", "_off").withColumn(
+                    "_emit", C.parse_iso_time(F.col("timestamp")))
+                candidates = current.unionByName(candidates)
+            merged = C.latest_versions_with_order(candidates)
+            self.table.write(batch_id, merged.withColumn("_day", epoch_day(F.col("interval_start"))))
+        incoming.unpersist()
         decoded.unpersist()
 
     def current(self) -> DataFrame:
-        latest = self.table.read_before(2 ** 62)
-        return latest.select(*CANDLE_COLUMNS)
+        self._seed()
+        return self.table.read_before(2 ** 62).select(*CANDLE_COLUMNS)
 
 
 def stream_upsert_candles_job(spark: SparkSession, tables_dir: str, folder: str,
