@@ -111,6 +111,7 @@ def _with_features(blocked: DataFrame, spec: FeatureSpec) -> DataFrame:
     ratio = F.try_divide(close, prev)
     layer1 = blocked.withColumns({
         "prev_close": F.lag("close", 1).over(w),
+        "prev_interval_start": F.lag("interval_start", 1).over(w),
         **{f"_close_{k}": F.lag("close", k).over(w) for k in spec.roc_lags},
         "volume_rolling_mean": F.avg("volume").over(rows(spec.volume_window)),
     }).withColumn(

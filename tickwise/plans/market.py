@@ -79,6 +79,20 @@ def rate_of_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_features(spark, tables_dir).select("symbol", "interval_start", "roc_5", "roc_22")
 
 
+def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing minutes in each symbol's archive series. Rolling
+    windows count candles, so a gap stretches what "the last 60 candles"
+    covers in time; this lists where that happens."""
+    feats = archive_features(spark, tables_dir)
+    gap = ((F.col("interval_start") - F.col("prev_interval_start")) / 60).cast("long") - 1
+    return feats.where(F.col("prev_interval_start").isNotNull() & (gap > 0)).select(
+        "symbol",
+        (F.col("prev_interval_start") + 60).alias("gap_start"),
+        (F.col("interval_start") - 60).alias("gap_end"),
+        gap.alias("missing_minutes"),
+    )
+
+
 def candle_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight model inputs per archive candle, in model order."""
     return archive_features(spark, tables_dir).select(
