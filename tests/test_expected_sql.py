@@ -4,10 +4,10 @@ running that SQL over the same tables (on the small and the odd tables)."""
 import pytest
 
 from oracle import assert_same
-from tickwise.plans import feed, market, quality, results
+from tickwise.plans import backfill, feed, market, quality, results
 from tickwise.plans import sql as expected_sql
 
-MODULES = [market, results, feed, quality]
+MODULES = [market, results, feed, quality, backfill]
 
 
 def job(name):
