@@ -51,3 +51,20 @@ def test_metrics_rewrite_replaces_rows(spark, tmp_path):
     MT.write_run_metrics(rows, path)
     MT.write_run_metrics(rows, path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_large_run_path_equals_window_path(spark, small):
+    from tickwise.plans.results import predictions
+
+    preds = predictions(spark, small)
+    markers = preds.select("run_id", "batch_id").distinct()
+    values = MT.distinct_latencies(preds)
+    window = {(r.run_id, r.batch_id): r for r in MT._running_stats(markers, values, "latency_seconds", "lat").collect()}
+    large = {(r.run_id, r.batch_id): r for r in MT._running_stats(
+        markers, values, "latency_seconds", "lat", max_window_values=0).collect()}
+    assert window.keys() == large.keys()
+    for key, row in window.items():
+        other = large[key]
+        assert other.lat_values == row.lat_values
+        assert other.avg_lat == pytest.approx(row.avg_lat, rel=1e-9)
+        assert other.p95_lat == pytest.approx(row.p95_lat, rel=1e-12)

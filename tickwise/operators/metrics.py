@@ -7,8 +7,9 @@ never corrupts them.
 
 Percentiles are exact and interpolate linearly between sorted values at rank
 q*(n-1), like numpy's default. Whole-run figures use ``exact_quantiles``
-(bucket refinement, no group held in one task); running figures per batch use
-Spark's ``percentile`` with per-value frequencies over a window per run.
+(bucket refinement, no group held in one task). Running figures per batch use
+Spark's ``percentile`` over a window per run when a size check shows every run
+is small, and the distributed exact search of ``running_quantiles`` otherwise.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.prefix import running_sums
 from tickwise.operators.quantiles import exact_quantiles
+from tickwise.operators.running_quantiles import running_quantile
 from tickwise.sources.sinks import overwrite_partitions
 
 P95 = 0.95
@@ -34,12 +36,23 @@ def distinct_latencies(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _running_stats(markers: DataFrame, values: DataFrame, value: str, prefix: str) -> DataFrame:
+# Runs with at most this many distinct (batch, value) rows are summarised by a
+# window over the run; larger ones by the distributed exact search.
+MAX_WINDOW_VALUES = 1_000_000
+
+
+def _running_stats(markers: DataFrame, values: DataFrame, value: str, prefix: str,
+                   max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
     """For each marker (run_id, batch_id, ...) the count, mean and p95 of
     ``value`` over value rows of the run with batch_id at or below its own.
 
-    Markers and values share one window ordered by batch_id with a RANGE
-    frame, so every batch sees all earlier batches and its own."""
+    A window per run is the fast path but holds the run in one task, so it
+    is used only after checking that every run is small enough; otherwise
+    counts and sums come from blocked running sums and the p95 from the
+    exact distributed search of ``running_quantiles``."""
+    widest = values.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if widest > max_window_values:
+        return _running_stats_large(markers, values, value, prefix)
     tagged_vals = values.select(
         "run_id", "batch_id", F.col(value).alias("_x"), F.col("freq").alias("_w"), F.lit(False).alias("_marker"))
     tagged_marks = markers.select(
@@ -59,6 +72,24 @@ def _running_stats(markers: DataFrame, values: DataFrame, value: str, prefix: st
     )
 
 
+def _running_stats_large(markers: DataFrame, values: DataFrame, value: str, prefix: str) -> DataFrame:
+    stacked = values.select("run_id", "batch_id", F.col("freq").alias("_w"),
+                            (F.col(value) * F.col("freq")).alias("_xw")).unionByName(
+        markers.select("run_id", "batch_id", F.lit(0).cast("long").alias("_w"), F.lit(0.0).alias("_xw")))
+    sums = running_sums(stacked, ["run_id"], "batch_id", {"_n": "_w", "_sum": "_xw"}).groupBy(
+        "run_id", "batch_id").agg(F.max("_n").alias("_n"), F.max("_sum").alias("_sum"))
+    p95 = running_quantile(values.select("run_id", "batch_id", F.col(value).alias("value"), "freq"),
+                           markers.select("run_id", "batch_id").distinct(), P95)
+    joined = markers.select("run_id", "batch_id").join(sums, ["run_id", "batch_id"], "left").join(
+        p95.select("run_id", "batch_id", F.col("quantile").alias("_p95")), ["run_id", "batch_id"], "left")
+    return joined.select(
+        "run_id", "batch_id",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias(f"{prefix}_values"),
+        F.coalesce(F.col("_sum") / F.col("_n"), F.lit(0.0)).alias(f"avg_{prefix}"),
+        F.coalesce(F.col("_p95"), F.lit(0.0)).alias(f"p95_{prefix}"),
+    )
+
+
 def cumulative_latency_stats(predictions: DataFrame) -> DataFrame:
     """Per stored (run, batch): running count, mean and p95 of latencies."""
     markers = predictions.select("run_id", "batch_id").distinct()
