@@ -10,6 +10,7 @@ from tickwise.operators import candles as C
 from tickwise.operators.features import complete_features, feature_table
 from tickwise.operators.scoring import FORECAST, score_tree_models
 from tickwise.schemas import FEATURE_COLUMNS, TRADES
+from tickwise.session import materialize
 from tickwise.sources.sinks import SnapshotStore, overwrite_partitions
 from tickwise.sources.tables import read_table
 from tickwise.sources.topic import publish_records
@@ -33,9 +34,15 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.accepted_records(topic_decoded(spark, tables_dir))
 
 
+TRADE_FIELDS = ["seq", "symbol", "trade_time", "price", "size"]
+
+
 def unique_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trades with stored copies (same ``seq``) collapsed."""
-    return read_table(spark, tables_dir, "trades").dropDuplicates(["seq"])
+    """Trades with stored copies (same ``seq``) collapsed. Copies are whole
+    identical rows, so a distinct over the columns candles need is the same
+    as keeping one row per seq -- and plans as a hash aggregate over only
+    those columns."""
+    return read_table(spark, tables_dir, "trades").select(*TRADE_FIELDS).distinct()
 
 
 def archive_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +155,9 @@ def select_product_trades(spark: SparkSession, tables_dir: str, products: str =
 def latest_symbol_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's latest forecast and risk band, from raw trades through
     one-minute candles, rolling features and the symbol's tree model."""
-    bars = trade_candles(spark, tables_dir)
+    # Candles are far smaller than trades: materialize them once rather than
+    # aggregate the trades again for each branch of the feature plan.
+    bars = materialize(trade_candles(spark, tables_dir))
     series = C.candle_records(bars, "trades", F.lit(None).cast("timestamp"))
     feats = feature_table(C.versions(series, None))
     scored = score_tree_models(feats, read_table(spark, tables_dir, "tree_nodes"))
