@@ -191,7 +191,9 @@ def features_for_new_batch(spark: SparkSession, tables_dir: str, n: int = C.DEFA
     """Features of the topic batch's keys only, computed over the bounded
     history (newest ``n`` archive candles per symbol) plus the batch."""
     history = C.retain_recent(C.dedupe_archive(archive(spark, tables_dir)), n)
-    batch = topic_records(spark, tables_dir)
+    # The batch feeds three branches (candidates, per-day counts, its keys):
+    # decode it once.
+    batch = materialize(topic_records(spark, tables_dir))
     feats = feature_table(C.versions(history, batch))
     keys = batch.select("symbol", "interval_start").where(
         F.col("symbol").isNotNull() & F.col("interval_start").isNotNull())
