@@ -27,13 +27,14 @@ DEFAULT_RETAINED = 180
 # ---------------------------------------------------------------- OHLCV bars
 
 def ohlcv(trades: DataFrame, width_seconds: int = 60, order_by=("trade_time", "seq"),
-          count_column: str | None = "trade_count") -> DataFrame:
+          count_column: str | None = "trade_count", extra: list[Column] | None = None) -> DataFrame:
     """Per symbol and bucket of ``width_seconds``: first, highest, lowest and
     last price and summed size. First and last follow ``order_by`` (trade
     time, then an arrival number), so input order never matters.
 
     Expects ``symbol``, ``trade_time``, ``price``, ``size`` and the order
-    columns; rows with a null in any of the first four are not used. The
+    columns; rows with a null in any of the first four are not used.
+    ``extra`` adds aggregates computed in the same pass. The
     aggregation is partial on the map side, so only one row per bucket and
     input partition crosses the shuffle, whatever the skew between symbols.
     """
@@ -51,6 +52,7 @@ def ohlcv(trades: DataFrame, width_seconds: int = 60, order_by=("trade_time", "s
     ]
     if count_column:
         aggs.append(F.count(F.lit(1)).alias(count_column))
+    aggs.extend(extra or [])
     return (
         used.withColumn("interval_start", floor_epoch_seconds(F.col("trade_time"), width_seconds))
         .groupBy("symbol", "interval_start")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import candles as C
 from tickwise.operators import feed as FD
 from tickwise.sources.sinks import overwrite_partitions
+from tickwise.session import materialize as materialize_df
 from tickwise.sources.tables import read_table
 from tickwise.sources.topic import publish_records
 
@@ -17,12 +18,21 @@ FEED_SOURCE = "tradefeed-ws"
 
 class FeedView:
     """The landed frames decoded once per job: classified frames, typed
-    trade elements and heartbeat clocks."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.frames = FD.classify_frames(FD.unique_frames(read_table(spark, tables_dir, "feed_frames")))
-        self.elements = FD.trade_elements(self.frames)
-        self.clocks = FD.heartbeat_clock(self.frames)
+    trade elements and heartbeat clocks.
+
+    Jobs that use the decoded pieces in several branches pass
+    ``materialize=True``: JSON parsing is the costly step, so the pieces are
+    written once (without the raw text) instead of parsed per branch."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = False):
+        frames = FD.classify_frames(FD.unique_frames(read_table(spark, tables_dir, "feed_frames")))
+        self.elements = FD.trade_elements(frames)
+        self.clocks = FD.heartbeat_clock(frames)
+        self.frames = frames
+        if materialize:
+            self.frames = materialize_df(frames.select("frame_offset", "received_at", "channel"))
+            self.elements = materialize_df(self.elements)
+            self.clocks = materialize_df(self.clocks)
 
     @property
     def accepted(self) -> DataFrame:
@@ -41,7 +51,7 @@ def parse_heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames that cannot be used fully, with a reason."""
-    view = FeedView(spark, tables_dir)
+    view = FeedView(spark, tables_dir, materialize=True)
     return FD.frame_problems(view.frames, view.elements, view.clocks)
 
 
@@ -74,21 +84,22 @@ def feed_to_candle_topic(spark: SparkSession, tables_dir: str, products: list[st
 
 def late_trade_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys touched by trades that arrived after a heartbeat closed their
-    minute, with candles recomputed over all of the key's trades."""
-    view = FeedView(spark, tables_dir)
+    minute, with candles recomputed over all of the key's trades. The late
+    counts ride along in the same aggregation as the candle values."""
+    view = FeedView(spark, tables_dir, materialize=True)
     flagged = FD.flag_late(view.accepted, view.clocks)
-    bars = C.ohlcv(flagged, 60, order_by=FD.TRADE_ORDER, count_column=None)
-    late = flagged.where(F.col("late")).withColumn(
-        "interval_start", C.floor_epoch_seconds(F.col("trade_time"), 60)
-    ).groupBy("symbol", "interval_start").agg(
-        F.count(F.lit(1)).alias("late_trades"), F.sum("size").alias("late_volume"))
-    return bars.join(late, ["symbol", "interval_start"], "inner").select(
+    late = F.col("late")
+    bars = C.ohlcv(flagged, 60, order_by=FD.TRADE_ORDER, count_column=None, extra=[
+        F.count(F.when(late, 1)).alias("late_trades"),
+        F.sum(F.when(late, F.col("size"))).alias("late_volume"),
+    ])
+    return bars.where(F.col("late_trades") > 0).select(
         "symbol", "interval_start", *C.VALUE_COLUMNS, "late_trades", "late_volume")
 
 
 def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly health of the landed feed."""
-    view = FeedView(spark, tables_dir)
+    view = FeedView(spark, tables_dir, materialize=True)
     flagged = FD.flag_late(view.accepted, view.clocks)
     return FD.frame_health(view.frames, view.elements, flagged)
 
