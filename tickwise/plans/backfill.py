@@ -14,15 +14,22 @@ from tickwise.operators.features import feature_table
 from tickwise.operators.scoring import FORECAST, load_tree_ensembles, score_tree_models, score_with_models
 from tickwise.plans.market import archive, archive_features, topic_decoded
 from tickwise.plans.results import predictions as stored_predictions
+from tickwise.session import materialize
 from tickwise.sources.sinks import SnapshotStore, overwrite_partitions
 from tickwise.sources.tables import read_table
 
 HORIZON_ROWS = 60
 
 
+def decoded_topic_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted topic records, decoded once: the feature plan reads its
+    input in two branches, and JSON decoding is the costly step."""
+    return materialize(C.accepted_records(topic_decoded(spark, tables_dir)))
+
+
 def scored_series(spark: SparkSession, tables_dir: str, keep_position: bool = False) -> DataFrame:
     """Archive merged with the topic, features and tree forecasts per key."""
-    cands = C.versions(archive(spark, tables_dir), C.accepted_records(topic_decoded(spark, tables_dir)))
+    cands = C.versions(archive(spark, tables_dir), decoded_topic_once(spark, tables_dir))
     feats = feature_table(cands, keep_position=keep_position)
     return score_tree_models(feats, read_table(spark, tables_dir, "tree_nodes"))
 
@@ -97,7 +104,7 @@ def forecast_vs_realized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows 60 apart are paired by an equi-join on (symbol, position) rather
     than a lead over the whole symbol."""
-    cands = C.versions(archive(spark, tables_dir), C.accepted_records(topic_decoded(spark, tables_dir)))
+    cands = C.versions(archive(spark, tables_dir), decoded_topic_once(spark, tables_dir))
     series = feature_table(cands, keep_position=True).select(
         "symbol", "interval_start", "series_pos", "realized_vol_60")
     later = series.select("symbol", (F.col("series_pos") - HORIZON_ROWS).alias("series_pos"),
