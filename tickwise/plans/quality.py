@@ -109,3 +109,17 @@ def revisions_beyond_horizon(spark: SparkSession, tables_dir: str, n: int = C.DE
         "partition", "offset", "symbol", "interval_start", F.col("count").alias("newer_keys"),
         (F.col("count") >= F.lit(n - w)).alias("beyond_horizon"))
     return out
+
+
+def late_topic_records(spark: SparkSession, tables_dir: str, bound_minutes: int = 30) -> DataFrame:
+    """Usable topic records that arrived behind their partition's newest
+    minute so far: how many minutes behind, and whether that exceeds
+    ``bound_minutes`` (a live job closing minutes after that long would have
+    missed them). The running maximum is computed blockwise per partition."""
+    usable = C.accepted_records(C.decode_candle_topic(read_table(spark, tables_dir, "candle_topic"))).select(
+        "partition", "offset", "symbol", "interval_start")
+    ahead = running_max_before(usable, ["partition"], "offset", "interval_start", "_newest")
+    behind = ((F.col("_newest") - F.col("interval_start")) / 60).cast("long")
+    return ahead.where(F.col("interval_start") < F.col("_newest")).select(
+        "partition", "offset", "symbol", "interval_start", behind.alias("minutes_behind"),
+        (behind > F.lit(bound_minutes)).alias("beyond_bound"))
