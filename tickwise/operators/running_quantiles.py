@@ -78,11 +78,11 @@ def running_quantile(values: DataFrame, markers: DataFrame, q: float, group: str
         counts = dominance_counts(
             points, cuts.select(group, "qid", (F.col(order) + 1).alias("c"), F.col("_t").alias("x")),
             [group], levels, rank_block=1 << 20, weight="f")
-        judged = cuts.join(counts, "qid").join(asked.select(group, order, "n"), [group, order]).withColumn(
+        compared = cuts.join(counts, "qid").join(asked.select(group, order, "n"), [group, order]).withColumn(
             "_le", F.col("n") - F.col("count"))
         # The first cut whose weight at or below it exceeds k bounds the answer from above.
-        fits = judged.where(F.col("_le") > F.col("k")).groupBy("tid").agg(F.min("_t").alias("_new_hi"))
-        misses = judged.where(F.col("_le") <= F.col("k")).groupBy("tid").agg(F.max("_t").alias("_new_lo"))
+        fits = compared.where(F.col("_le") > F.col("k")).groupBy("tid").agg(F.min("_t").alias("_new_hi"))
+        misses = compared.where(F.col("_le") <= F.col("k")).groupBy("tid").agg(F.max("_t").alias("_new_lo"))
         narrowed = targets.join(fits, "tid", "left").join(misses, "tid", "left").select(
             group, order, "tid", "k",
             F.when(F.col("lo") < F.col("hi"), F.coalesce(F.col("_new_lo") + 1, F.col("lo"))).otherwise(F.col("lo")).alias("lo"),

@@ -28,12 +28,12 @@ p AS (
     CASE WHEN json_type(tj, '$.size') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') THEN TRY_CAST(json_extract_string(tj, '$.size') AS DOUBLE) END AS size,
     json_extract_string(tj, '$.side') AS side
   FROM tr
-), judged AS (
+), checked_trades AS (
   SELECT *, symbol IS NOT NULL AND trade_time IS NOT NULL AND price IS NOT NULL AND isfinite(price)
             AND size IS NOT NULL AND isfinite(size) AS accepted
   FROM typed
 ), acc AS (
-  SELECT * FROM judged WHERE accepted
+  SELECT * FROM checked_trades WHERE accepted
 ), hb_first AS (
   SELECT frame_offset, arg_min(json_extract_string(ej, '$.current_time'), epos) AS ct
   FROM ev WHERE channel = 'heartbeats' AND length(json_extract_string(ej, '$.current_time')) > 0
