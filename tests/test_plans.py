@@ -39,3 +39,10 @@ def test_scans_prune_columns_and_push_filters(spark, small):
     columns = scan.split("FileScan parquet [", 1)[1].split("]", 1)[0].split(",")
     assert sorted(c.split("#")[0] for c in columns) == [
         "interval_start", "latency_seconds", "prediction_timestamp", "symbol"]
+
+
+def test_feature_scan_reads_only_what_features_use(spark, small):
+    plan = physical(market.candle_features(spark, small))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    columns = scan.split("FileScan parquet [", 1)[1].split("]", 1)[0].split(",")
+    assert sorted(c.split("#")[0] for c in columns) == ["close", "interval_start", "symbol", "timestamp", "volume"]

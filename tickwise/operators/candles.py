@@ -108,13 +108,15 @@ def versions(archive: DataFrame | None = None, topic_records: DataFrame | None =
     )
 
 
-def winner_order() -> list[Column]:
+def winner_order(total: bool = True) -> list[Column]:
     """Latest emit time first (unparseable oldest); then topic over archive,
-    the greater (partition, offset), the greater close, then volume. Versions
-    still tied are ordered by their remaining values, so the pick never
-    depends on input order."""
-    ranked = ("_emit", "_src", "_part", "_off", "close", "volume", "open", "high", "low",
-              "source", "granularity", "timestamp")
+    the greater (partition, offset), the greater close, then volume. With
+    ``total`` versions still tied are ordered by their remaining values, so
+    the picked row never depends on input order; without it (enough when
+    only close and volume are used afterwards) fewer columns are read."""
+    ranked = ("_emit", "_src", "_part", "_off", "close", "volume")
+    if total:
+        ranked += ("open", "high", "low", "source", "granularity", "timestamp")
     return [F.col(c).desc_nulls_last() for c in ranked]
 
 

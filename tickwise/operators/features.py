@@ -65,7 +65,8 @@ def _number_series(candidates: DataFrame) -> DataFrame:
     # count branch reuses the shuffle instead of scanning again.
     day = candidates.withColumn("_day", epoch_day(F.col("interval_start"))).where(F.col("_day").isNotNull())
     by_day = Window.partitionBy("symbol", "_day")
-    pick = by_day.orderBy(F.col("interval_start"), *winner_order())
+    # Features read only close and volume, so ties beyond them cannot matter.
+    pick = by_day.orderBy(F.col("interval_start"), *winner_order(total=False))
     winners = (
         day.withColumn("_prev_key", F.lag("interval_start").over(pick))
         .where(F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col("interval_start")))
