@@ -85,3 +85,35 @@ def test_latest_revision_wins_and_gaps_are_not_filled(spark):
     merged = C.dedupe_archive(base.where(F.col("interval_start") != 60).unionByName(revised))
     closes = {r["interval_start"]: r["close"] for r in merged.collect()}
     assert closes == {0: 10.0, 60: 20.0, 120: 12.0}
+
+
+def test_series_tail_keeps_the_newest_row_exact(spark):
+    from tickwise.operators.features import series_tail
+
+    day = 86_400
+    start = 1_704_067_200
+    # Three sparse days for LONG (90, 70 and 20 minutes): the newest two hold
+    # more keys than the feature halo, so the oldest day is left out. SHORT
+    # has fewer keys than the halo.
+    minutes = [start + 60 * i for i in range(90)] + [start + day + 120 * i for i in range(70)] \
+        + [start + 2 * day + 180 * i for i in range(20)]
+    rows = [("2024-01-01T00:00:00Z", "LONG", t, c, c, c, c, 1.0 + i % 4, "test", "1m")
+            for i, (t, c) in enumerate((t, 100.0 + (5 * i * i) % 13) for i, t in enumerate(minutes))]
+    rows += [("2024-01-01T00:00:00Z", "SHORT", start + 60 * i, 50.0 + i, 50.0 + i, 50.0 + i, 50.0 + i, 2.0, "test", "1m")
+             for i in range(10)]
+    # A later revision of LONG's newest key, and an exact redelivery.
+    last = minutes[-1]
+    rows.append(("2024-01-03T01:00:00Z", "LONG", last, 99.0, 99.0, 99.0, 99.0, 3.0, "test", "1m"))
+    rows.append(rows[0])
+    candidates = C.versions(spark.createDataFrame(rows, CANDLES), None)
+
+    def newest(df):
+        return {r["symbol"]: r for r in df.groupBy("symbol").agg(
+            F.max_by(F.struct(*df.columns), "interval_start").alias("r")).select("r.*").collect()}
+
+    tail, totals = series_tail(candidates)
+    assert newest(feature_table(tail)) == newest(feature_table(candidates))
+    assert {r["symbol"]: r["series_rows"] for r in totals.collect()} == {"LONG": 180, "SHORT": 10}
+    # The two newest days plus the revision; SHORT keeps all of its rows.
+    assert tail.where(F.col("symbol") == "LONG").count() == 70 + 20 + 1
+    assert tail.where(F.col("symbol") == "SHORT").count() == 10

@@ -156,6 +156,29 @@ def feature_table(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     return out.drop(*helpers)
 
 
+def series_tail(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
+    """The candidates of each symbol's newest UTC days that hold its last
+    ``spec.halo + 1`` keys, and each symbol's key count (``series_rows``).
+
+    The newest row of a symbol depends on at most ``spec.halo`` earlier rows,
+    so ``feature_table`` over the tail gives it the same features as over the
+    whole series, while the windowed work stays bounded per symbol however
+    long its history. Days are chosen from a small (symbol, day) count table;
+    the tail keeps whole days, so it never splits a key's versions.
+    """
+    day = candidates.withColumn("_day", epoch_day(F.col("interval_start"))).where(F.col("_day").isNotNull())
+    per_day = day.groupBy("symbol", "_day").agg(F.count_distinct("interval_start").alias("_n"))
+    newer = Window.partitionBy("symbol").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = (
+        per_day.withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
+        .where(F.col("_newer") <= F.lit(spec.halo))
+        .select("symbol", "_day")
+    )
+    tail = day.join(needed, ["symbol", "_day"], "left_semi").drop("_day")
+    totals = per_day.groupBy("symbol").agg(F.coalesce(F.sum("_n"), F.lit(0).cast("long")).alias("series_rows"))
+    return tail, totals
+
+
 def complete_features(columns=FEATURE_COLUMNS) -> Column:
     """A row can be scored when none of its features is null or NaN."""
     cond = F.lit(True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.risk import risk_band
 from tickwise.operators import candles as C
-from tickwise.operators.features import complete_features, feature_table
+from tickwise.operators.features import complete_features, feature_table, series_tail
 from tickwise.operators.scoring import FORECAST, score_tree_models
 from tickwise.schemas import FEATURE_COLUMNS, TRADES
 from tickwise.session import materialize
@@ -159,12 +159,13 @@ def latest_symbol_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     # aggregate the trades again for each branch of the feature plan.
     bars = materialize(trade_candles(spark, tables_dir))
     series = C.candle_records(bars, "trades", F.lit(None).cast("timestamp"))
-    feats = feature_table(C.versions(series, None))
-    scored = score_tree_models(feats, read_table(spark, tables_dir, "tree_nodes"))
+    # Only the newest row per symbol is reported: window and score just the
+    # tail of each series that row depends on, and count the keys per day.
+    tail, totals = series_tail(C.versions(series, None))
+    scored = score_tree_models(feature_table(tail), read_table(spark, tables_dir, "tree_nodes"))
     latest = scored.groupBy("symbol").agg(
         F.max_by(F.struct("interval_start", "close", FORECAST), F.col("interval_start")).alias("_last"),
-        F.count(F.lit(1)).alias("candles"),
-    )
+    ).join(totals.withColumnRenamed("series_rows", "candles"), "symbol")
     return latest.select(
         "symbol",
         F.col("_last.interval_start").alias("interval_start"),
