@@ -46,3 +46,10 @@ def test_feature_scan_reads_only_what_features_use(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     columns = scan.split("FileScan parquet [", 1)[1].split("]", 1)[0].split(",")
     assert sorted(c.split("#")[0] for c in columns) == ["close", "interval_start", "symbol", "timestamp", "volume"]
+
+
+def test_retained_history_limits_each_symbol_before_the_shuffle(spark, small):
+    plan = physical(market.history_snapshot_update(spark, small)).splitlines()
+    partial = [i for i, line in enumerate(plan) if "WindowGroupLimit [symbol" in line and "Partial" in line]
+    assert partial, "newest-n per symbol must be cut before the exchange"
+    assert "Exchange hashpartitioning(symbol" in plan[partial[0] - 1]

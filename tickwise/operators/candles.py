@@ -160,6 +160,10 @@ def retain_recent(candles: DataFrame, n: int = DEFAULT_RETAINED) -> DataFrame:
     refused: the newest feature row could no longer be rebuilt exactly."""
     if n < MIN_RETAINED:
         raise ValueError(f"retained history must be at least {MIN_RETAINED} candles, got {n}")
+    # Spark plans the rank filter as a partial top-n per symbol before the
+    # shuffle (WindowGroupLimit, for n up to the optimizer's
+    # windowGroupLimitThreshold), so a hot symbol sends at most n rows per
+    # map task instead of its whole history.
     w = Window.partitionBy("symbol").orderBy(F.col("interval_start").desc())
     return (
         candles.withColumn("_rank", F.row_number().over(w))
