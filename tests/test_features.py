@@ -117,3 +117,9 @@ def test_series_tail_keeps_the_newest_row_exact(spark):
     # The two newest days plus the revision; SHORT keeps all of its rows.
     assert tail.where(F.col("symbol") == "LONG").count() == 70 + 20 + 1
     assert tail.where(F.col("symbol") == "SHORT").count() == 10
+    # Without repeated keys, counting rows picks the same tail.
+    unique = C.versions(C.latest_versions(candidates), None)
+    distinct_tail, _ = series_tail(unique)
+    row_tail, row_totals = series_tail(unique, keys_unique=True)
+    assert sorted(map(tuple, row_tail.collect())) == sorted(map(tuple, distinct_tail.collect()))
+    assert sorted(map(tuple, row_totals.collect())) == [("LONG", 180), ("SHORT", 10)]

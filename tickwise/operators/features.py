@@ -156,7 +156,8 @@ def feature_table(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     return out.drop(*helpers)
 
 
-def series_tail(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
+def series_tail(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
+                keys_unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """The candidates of each symbol's newest UTC days that hold its last
     ``spec.halo + 1`` keys, and each symbol's key count (``series_rows``).
 
@@ -165,9 +166,15 @@ def series_tail(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tupl
     whole series, while the windowed work stays bounded per symbol however
     long its history. Days are chosen from a small (symbol, day) count table;
     the tail keeps whole days, so it never splits a key's versions.
+
+    With ``keys_unique`` (the caller guarantees one candidate per key, as
+    for candles aggregated from trades) keys are counted as rows, which
+    combines on the map side instead of shuffling every key for a distinct
+    count.
     """
     day = candidates.withColumn("_day", epoch_day(F.col("interval_start"))).where(F.col("_day").isNotNull())
-    per_day = day.groupBy("symbol", "_day").agg(F.count_distinct("interval_start").alias("_n"))
+    keys = F.count(F.lit(1)) if keys_unique else F.count_distinct("interval_start")
+    per_day = day.groupBy("symbol", "_day").agg(keys.alias("_n"))
     newer = Window.partitionBy("symbol").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     needed = (
         per_day.withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0)))

@@ -161,7 +161,8 @@ def latest_symbol_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = C.candle_records(bars, "trades", F.lit(None).cast("timestamp"))
     # Only the newest row per symbol is reported: window and score just the
     # tail of each series that row depends on, and count the keys per day.
-    tail, totals = series_tail(C.versions(series, None))
+    # Bars are one row per (symbol, minute), so keys count as rows.
+    tail, totals = series_tail(C.versions(series, None), keys_unique=True)
     scored = score_tree_models(feature_table(tail), read_table(spark, tables_dir, "tree_nodes"))
     latest = scored.groupBy("symbol").agg(
         F.max_by(F.struct("interval_start", "close", FORECAST), F.col("interval_start")).alias("_last"),
