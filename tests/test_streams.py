@@ -75,3 +75,21 @@ def test_decode_stream_equals_batch_and_survives_restart(spark, small, tmp_path)
     assert_same_rows(got, want, key)
     again = ST.stream_decode_feed_trades_job(spark, landed, folder, max_files_per_trigger=1)
     assert again.count() == want.count()
+
+
+def test_topic_replay_in_one_batch_equals_batch_features(spark, small, tmp_path):
+    from tickwise.streaming.live import replay_topic_in_batches_job
+
+    # A batch size beyond every offset puts the whole topic in batch 0, so
+    # the replay must give the batch job's features for the topic's keys.
+    top = spark.read.parquet(f"{small}/candle_topic.parquet").agg(F.max("offset")).first()[0]
+    replay = replay_topic_in_batches_job(spark, small, str(tmp_path / "replay"), size=top + 1)
+    assert {r["batch"] for r in replay.select("batch").distinct().collect()} == {0}
+    cols = ["symbol", "interval_start", "log_return", "realized_vol_60"]
+    expected = market.features_for_new_batch(spark, small).select(*cols)
+
+    def rows(df):
+        return sorted(tuple(round(v, 12) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    want = rows(expected)
+    assert want and rows(replay.select(*cols)) == want
