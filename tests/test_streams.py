@@ -1,6 +1,8 @@
 """Streams fed one file per trigger must end where the batch jobs are, and
 a restart from the checkpoint must not add or lose anything."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +95,6 @@ def test_topic_replay_in_one_batch_equals_batch_features(spark, small, tmp_path)
 
     want = rows(expected)
     assert want and rows(replay.select(*cols)) == want
+    # The staged copy of the topic is removed once the replay ends.
+    staged = os.path.join(spark.conf.get("spark.checkpoint.dir"), "replay_topic_batches")
+    assert not os.path.isdir(staged) or os.listdir(staged) == []
