@@ -53,3 +53,12 @@ def test_retained_history_limits_each_symbol_before_the_shuffle(spark, small):
     partial = [i for i, line in enumerate(plan) if "WindowGroupLimit [symbol" in line and "Partial" in line]
     assert partial, "newest-n per symbol must be cut before the exchange"
     assert "Exchange hashpartitioning(symbol" in plan[partial[0] - 1]
+
+
+def test_flagship_windows_only_each_series_tail(spark, small):
+    plan = physical(market.latest_symbol_risk(spark, small)).splitlines()
+    semi = [i for i, line in enumerate(plan) if "LeftSemi" in line and "_day" in line]
+    windows = [i for i, line in enumerate(plan) if line.strip().lstrip("+-: ").startswith("Window [")]
+    # Plans print parents first: the feature windows sit above the semi join
+    # that keeps only the newest days of each symbol.
+    assert semi and windows and min(windows) < semi[0]
