@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, lines, secrets, simhash
+from tickwise.llm import bpe, lines, packing, privacy, secrets, simhash, toxicity
 from tickwise.llm.batches import documents
 
 
@@ -37,6 +37,13 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens, mixed by source. A row
+    per piece."""
+    pieces = packing.pack(documents(spark, tables), _tokenizer("byte_bpe_50k.tiktoken"), length=1024, end_id=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents whose SimHash fingerprints are at most three bits apart."""
     found = simhash.near_duplicates(documents(spark, tables), shingle=3, radius=3)
@@ -49,6 +56,29 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
 
 
+def personal_data_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Find direct identifiers in every text, and terms that give them away."""
+    found = privacy.with_private_spans(documents(spark, tables).select("doc_id", "text"), "found")
+    return found.select(
+        "doc_id", *[F.size(_kinds(F.col("found"), k)).cast("long").alias(f"n_{k}") for k in privacy.KINDS],
+        F.sha2(_listed(_kinds(F.col("found"), *privacy.KINDS)).cast("binary"), 256).alias("base_sha256"),
+        _listed(F.col("found")).alias("spans"))
+
+
+def _remainder(n: int) -> Column:
+    """A stable fold of documents by their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every text for toxicity; a fifth of the labels is held out."""
+    docs = documents(spark, tables)
+    labels = spark.read.parquet(f"{tables.rstrip('/')}/labels.parquet")
+    score = toxicity.toxic_score(toxicity.fit(docs, labels, allowed=_remainder(5) != 0))
+    return docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Find credentials in every text and count the basic kinds."""
     found = secrets.secret_spans(documents(spark, tables))
