@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, lines, packing, privacy, secrets, simhash, toxicity
+from tickwise.llm import bpe, language_model, lines, packing, privacy, search, secrets, simhash, toxicity
 from tickwise.llm.batches import documents
 
 
@@ -70,6 +70,12 @@ def _remainder(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every text by a language model of nine tenths of the documents."""
+    found = language_model.score_documents(documents(spark, tables), learn=_remainder(10) != 0)
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Score every text for toxicity; a fifth of the labels is held out."""
     docs = documents(spark, tables)
@@ -79,6 +85,14 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best documents by BM25 for every fiftieth document as a query,
+    with its whole text. A row per query and rank."""
+    docs = documents(spark, tables)
+    queries = docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), queries, k=10)
+
+
 def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Find credentials in every text and count the basic kinds."""
     found = secrets.secret_spans(documents(spark, tables))
