@@ -98,3 +98,25 @@ def test_topic_replay_in_one_batch_equals_batch_features(spark, small, tmp_path)
     # The staged copy of the topic is removed once the replay ends.
     staged = os.path.join(spark.conf.get("spark.checkpoint.dir"), "replay_topic_batches")
     assert not os.path.isdir(staged) or os.listdir(staged) == []
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    for name in ("trades", "candle_topic", "feed_frames", "candles"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    landed = str(tmp_path / "in")
+    got = ST.stream_upsert_candles_job(spark, landed, str(tmp_path / "upsert"))
+    assert_same_rows(got, market.upsert_candles(spark, small), ["symbol", "interval_start"])
+    trades = ST.stream_decode_feed_trades_job(spark, landed, str(tmp_path / "decode"))
+    assert trades.count() == feed.decode_feed_frames(spark, small).count()
+    candles = SC.stream_feed_candles_job(spark, landed, str(tmp_path / "feed"))
+    assert_same_rows(candles, feed.feed_to_candle_topic(spark, small), ["symbol", "interval_start"])
+    assert SC.stream_trade_candles_job(spark, landed, str(tmp_path / "trades")).count() > 0
+
+
+def test_first_batch_that_closes_no_minute(spark, tmp_path):
+    # A made-up feed: one heartbeat and no trade yet.
+    beat = ('{"channel":"heartbeats","events":[{"current_time":"2026-03-02 00:01:00 +0000 UTC","heartbeat_counter":1}]}')
+    spark.sql(f"select 0L frame_offset, timestamp'2026-03-02 00:01:00' received_at, '{beat}' value").write.parquet(
+        str(tmp_path / "in" / "feed_frames.parquet"))
+    got = SC.stream_feed_candles_job(spark, str(tmp_path / "in"), str(tmp_path / "job"))
+    assert got.count() == 0

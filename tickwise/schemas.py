@@ -58,6 +58,10 @@ CANDLES = _schema(
 )
 CANDLE_COLUMNS = CANDLES.fieldNames()
 
+# What the candle streams publish; trade streams fill trade_count, the feed
+# stream fills the record's source fields.
+PUBLISHED_CANDLES = StructType([*CANDLES.fields, StructField("trade_count", LongType()), StructField("batch_id", LongType())])
+
 TREE_NODES = _schema(
     ("symbol", StringType()),
     ("tree_id", IntegerType()),

@@ -28,11 +28,12 @@ def read_topic_stream(spark: SparkSession, *, bootstrap_servers: str | None = No
 
 
 def read_landed_stream(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger=None) -> DataFrame:
-    """Stream the Parquet file(s) of one landed table in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream one landed table of ``folder``, stored as a file or as a folder
+    of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def publish_records(records: DataFrame, *, bootstrap_servers: str | None = None, topic: str | None = None,

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tickwise.functions.times import epoch_day, floor_epoch_seconds
 from tickwise.operators import feed as FD
 from tickwise.operators.candles import VALUE_COLUMNS, encode_candle_records
-from tickwise.schemas import FEED_FRAMES, TRADES
+from tickwise.schemas import FEED_FRAMES, PUBLISHED_CANDLES, TRADES
 from tickwise.session import ensure_utc, job_folder
 from tickwise.sources.sinks import overwrite_partitions
+from tickwise.sources.tables import read_or_empty
 from tickwise.sources.topic import read_landed_stream
 from tickwise.streaming.state import BatchState, DayVersionedState
 
@@ -104,11 +105,11 @@ class IncrementalCandles:
             touched = fresh.select(*KEY).withColumn("_touched", F.lit(True))
             emit = merged.drop("_day").join(touched, KEY, "left").where(
                 closed_now & (F.col("_touched").isNotNull() | ~closed_before)).drop("_touched")
-            out = self.finish(emit).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            out = self.finish(emit).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
             overwrite_partitions(out, f"{self.folder}/published", ["batch_id"])
             if self.publish is not None:
-                self.publish(self.spark.read.parquet(f"{self.folder}/published").where(
-                    F.col("batch_id") == batch_id), batch_id)
+                self.publish(out, batch_id)
+            out.unpersist()
             late = trades.withColumn("interval_start", floor_epoch_seconds(F.col("trade_time"), 60)).where(
                 closed_before).agg(F.count(F.lit(1)).alias("late_trades")).withColumn(
                 "batch_id", F.lit(batch_id).cast("long"))
@@ -119,8 +120,9 @@ class IncrementalCandles:
 
 
 def newest_published(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Final table of a candle stream: the newest published record per key."""
-    published = spark.read.parquet(f"{folder}/published")
+    """Final table of a candle stream: the newest published record per key;
+    empty while no minute has closed."""
+    published = read_or_empty(spark, f"{folder}/published", PUBLISHED_CANDLES)
     return published.groupBy(*KEY).agg(
         F.max_by(F.struct(*[c for c in columns if c not in KEY]), "batch_id").alias("_r")
     ).select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in columns if c not in KEY]).select(*columns)
