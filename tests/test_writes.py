@@ -5,7 +5,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tickwise.functions.times import parse_result_time
 from tickwise.plans import backfill, market
+from tickwise.schemas import PREDICTIONS, RUN_METRICS
 from tickwise.streaming import live
 
 
@@ -34,3 +36,32 @@ def test_live_stream_resumes_without_duplicates(spark, small, tmp_path):
     assert log.message_count == first
     metrics = spark.read.parquet(f"{folder}/metrics").collect()
     assert len(metrics) == 1 and metrics[0].total_messages == first and metrics[0].batch_count == 1
+
+
+def test_stored_predictions_have_the_declared_form_in_any_time_zone(spark, small, tmp_path, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        noon = dt.datetime(2026, 3, 20, 12)
+        backfill.run_backfill(spark, small, str(tmp_path), run_id="r1", now=noon)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    stored = spark.read.schema(PREDICTIONS).parquet(f"{tmp_path}/predictions")
+    assert [r[0] for r in stored.select("prediction_timestamp").distinct().collect()] == ["2026-03-20 12:00:00.000000"]
+    times = stored.select(F.unix_micros(parse_result_time("market_timestamp")).alias("m"), "latency_seconds").where("m is not null")
+    row = times.first()
+    assert abs(row.latency_seconds - (noon.replace(tzinfo=dt.timezone.utc).timestamp() - row.m / 1e6)) < 1e-3
+
+
+def test_live_results_read_by_their_declared_schemas(spark, small, tmp_path):
+    folder = str(tmp_path / "live")
+    live.run_live_scoring(spark, small, folder)
+    live.run_live_scoring(spark, small, folder)
+    stored = spark.read.schema(PREDICTIONS).parquet(f"{folder}/predictions")
+    assert stored.select("run_id").distinct().count() == 1
+    assert stored.where(parse_result_time("prediction_timestamp").isNull()).count() == 0
+    metrics = spark.read.schema(RUN_METRICS).parquet(f"{folder}/metrics").first()
+    assert metrics.timestamp.endswith("+00:00") and metrics.total_messages == stored.count()

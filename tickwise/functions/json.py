@@ -39,11 +39,16 @@ def get_string(variant: Column, path: str) -> Column:
     return F.when(is_string(variant, path), get(variant, path, "string"))
 
 
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def get_number(variant: Column, path: str) -> Column:
-    """A JSON number, or a string holding one, as DOUBLE; otherwise null."""
+    """A JSON number, or a string holding a decimal one, as DOUBLE; otherwise
+    null. Casts alone would also take Java's '1.5d' and '0x1p3'."""
     kind = json_type(variant, path)
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    return F.when(numeric | (kind == F.lit("STRING")), get(variant, path, "double"))
+    text = (kind == F.lit("STRING")) & get(variant, path, "string").rlike(DECIMAL_TEXT)
+    return F.when(numeric | text, get(variant, path, "double"))
 
 
 def get_integer(variant: Column, path: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.risk import risk_band, usable
-from tickwise.functions.times import parse_iso_time, parse_result_time, seconds_between
+from tickwise.functions.times import format_result_time, parse_iso_time, parse_result_time, seconds_between
 from tickwise.operators import candles as C
 from tickwise.operators.features import feature_table
 from tickwise.operators.scoring import FORECAST, load_tree_ensembles, score_tree_models, score_with_models
@@ -53,8 +53,16 @@ def prediction_rows(scored: DataFrame, now: dt.datetime) -> DataFrame:
     )
 
 
-def _now(now):
-    return now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _now(now: dt.datetime | None) -> dt.datetime:
+    """The scoring time with its zone; a time without one is UTC. Spark would
+    read a bare time in the zone of the driver's machine."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
+
+
+def stored_form(rows: DataFrame) -> DataFrame:
+    """Prediction rows as the sink keeps them: times as text in UTC."""
+    return rows.withColumns({c: format_result_time(F.col(c)) for c in ("prediction_timestamp", "market_timestamp")})
 
 
 def candle_backfill_predictions(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
@@ -75,7 +83,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, output_dir: str, run_id:
     started = dt.datetime.now(dt.timezone.utc)
     out = output_dir.rstrip("/")
     decoded = topic_decoded(spark, tables_dir).persist()
-    rows = prediction_rows(scored_series(spark, tables_dir), _now(now)).withColumns(
+    rows = stored_form(prediction_rows(scored_series(spark, tables_dir), _now(now))).withColumns(
         {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("long")})
     overwrite_partitions(rows, f"{out}/predictions", ["run_id", "batch_id"])
     stored = spark.read.parquet(f"{out}/predictions").where(
@@ -89,7 +97,7 @@ def run_backfill(spark: SparkSession, tables_dir: str, output_dir: str, run_id:
         f"{out}/quarantine", ["run_id", "batch_id"])
     elapsed_ms = (dt.datetime.now(dt.timezone.utc) - started).total_seconds() * 1000.0
     log = spark.createDataFrame(
-        [(run_id, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), elapsed_ms / 1000.0,
+        [(run_id, batch_id, dt.datetime.now(dt.timezone.utc), elapsed_ms / 1000.0,
           counts.message_count, counts.prediction_count, elapsed_ms)],
         "run_id string, batch_id long, timestamp timestamp, runtime_seconds double, message_count long, "
         "prediction_count long, processing_time_ms double")

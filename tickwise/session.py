@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
@@ -18,18 +22,16 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir``); jobs never invent a
-    machine-local folder. Callers that run without a cluster setting (tests)
-    must configure it before calling a job that needs it.
+    Read from the session (``spark.checkpoint.dir``). Only a session inside
+    one process may do without: it gets a temporary folder of its own.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        # The warehouse is the other shared location a cluster names.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if warehouse:
-            value = f"{warehouse.rstrip('/')}/_tickwise_checkpoints"
+    if not value and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        value = tempfile.mkdtemp(prefix="tickwise-")
+        spark.sparkContext.setCheckpointDir(value)
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
@@ -40,18 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
-    import uuid
-
     return f"{checkpoint_root(spark)}/{job}/{run or uuid.uuid4().hex}"
 
 
 def materialize(df):
-    """Cut a DataFrame's lineage: Spark's reliable checkpoint when the
-    context has a checkpoint folder, else a table written under the shared
-    checkpoint root and read back."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = job_folder(spark, "materialized")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Cut a DataFrame's lineage with a checkpoint in the shared folder. Spark
+    deletes it once the result is no longer used, if the session sets
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
