@@ -4,10 +4,10 @@ A shard indexes some thousand documents: per term its postings, and per term
 and block of documents the largest weight. Terms' document frequencies and the
 mean length come from the whole table, so scores do not depend on shards.
 Queries are answered in blocks; each shard finds its best k documents per query
-and skips what cannot enter them, in the manner of block-max WAND: terms whose
-largest weights together stay under the k-th score so far cannot bring in a
-document alone, so only documents with another term are candidates, and only in
-blocks whose maxima add up to more. The shards' results merge exactly.
+and skips what cannot enter them, by the bound of block-max WAND: a document
+stays open only while its score so far and its block's maxima of the terms still
+to come reach the k-th score so far. Terms of large weight come first, for whole
+arrays of documents at a time. The shards' results merge exactly.
 """
 
 from __future__ import annotations
@@ -76,21 +76,36 @@ class Shard:
         held = own[at] == terms if len(own) else np.zeros(len(terms), bool)
         self.first = np.where(held, np.append(0, ends)[at], 0)
         self.last = np.where(held, ends[at] if len(ends) else 0, 0)
-        self.places, self.blocks = places, len(self.ids) // BLOCK + 1
+        self.places = places
         weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[places] / max(mean, 1e-9)))
         self.weights = weights.astype(np.float64)
         self.idf = idf
+        # Each term's largest weight in every block of documents that holds it.
+        new = np.append(True, places[1:] // BLOCK != places[:-1] // BLOCK)[:len(places)]
+        new[np.append(0, ends[:-1])[:len(ends)]] = True
+        cuts = np.flatnonzero(new)
+        self.block = places[cuts] // BLOCK
+        self.block_most = np.maximum.reduceat(self.weights, cuts) if len(cuts) else self.weights
+        self.first_block, self.last_block = np.searchsorted(cuts, self.first), np.searchsorted(cuts, self.last)
         self.most = np.zeros(len(terms))
         for t in np.flatnonzero(self.last > self.first):
-            self.most[t] = weights[self.first[t]:self.last[t]].max() * idf[t]
+            self.most[t] = self.block_most[self.first_block[t]:self.last_block[t]].max() * idf[t]
 
     def _sum(self, terms: np.ndarray, times: np.ndarray, n: int) -> np.ndarray:
         """Scores of all documents by some terms."""
+        return self._add(self.places, self.weights, self.first, self.last, terms, times, n)
+
+    def _bounds(self, terms: np.ndarray, times: np.ndarray, n: int) -> np.ndarray:
+        """The most that some terms can give to each document, by its block."""
+        blocks = self._add(self.block, self.block_most, self.first_block, self.last_block, terms, times, n // BLOCK + 1)
+        return np.repeat(blocks, BLOCK)[:n]
+
+    def _add(self, places, weights, first, last, terms, times, n):
         if not len(terms):
             return np.zeros(n)
-        cuts = [slice(a, b) for a, b in zip(self.first[terms], self.last[terms])]
-        return np.bincount(np.concatenate([self.places[c] for c in cuts]),
-                           np.concatenate([self.weights[c] * w for c, w in zip(cuts, self.idf[terms] * times)]), n)
+        cuts = [slice(a, b) for a, b in zip(first[terms], last[terms])]
+        return np.bincount(np.concatenate([places[c] for c in cuts]),
+                           np.concatenate([weights[c] * w for c, w in zip(cuts, self.idf[terms] * times)]), n)
 
     def best(self, terms: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k documents of highest score, ties by smaller id, and their scores."""
@@ -98,17 +113,16 @@ class Shard:
         terms, times = terms[held], times[held]
         order = np.argsort(-self.most[terms] * times)
         terms, times = terms[order], times[order]
-        n, bounds = len(self.ids), self.most[terms] * times
-        after = np.append(np.cumsum(bounds[::-1])[::-1], 0.0)  # the most that the terms from here on can give
-        scores, done = np.zeros(n), 0
+        n, scores, done = len(self.ids), np.zeros(len(self.ids)), 0
         while done < len(terms):
-            step = max(8, done)
+            step = max(16, done)
             scores += self._sum(terms[done:done + step], times[done:done + step], n)
             done = min(done + step, len(terms))
-            floor = np.partition(scores, n - k)[n - k] if n > k else 0.0
-            open_ = np.flatnonzero(scores + after[done] >= floor) if floor > after[done] else None
-            if open_ is not None and len(open_) * 8 < n:
-                return self._finish(open_, scores, terms[done:], times[done:], k)
+            if n > k and done < len(terms):
+                floor = np.partition(scores, n - k)[n - k]
+                open_ = np.flatnonzero(scores + self._bounds(terms[done:], times[done:], n) >= floor - 1e-9)
+                if len(open_) * 16 < n:
+                    return self._finish(open_, scores, terms[done:], times[done:], k)
         return self._top(np.flatnonzero(scores > 0), scores, k)
 
     def _finish(self, open_, scores, terms, times, k):
