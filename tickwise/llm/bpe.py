@@ -91,6 +91,7 @@ class BytePairEncoder:
         # Every merge starts from bytes: a list answers for those faster.
         self.first = [self.pairs.get(self.bytes[a] << 32 | self.bytes[b]) for a in range(256) for b in range(256)]
         self.split = regex.compile(SPLIT).findall
+        self.merged = functools.lru_cache(maxsize=1 << 18)(self._merge)
         self.encode = CachedEncoder(self._encode)
 
     def _merge(self, word: bytes) -> list[int]:
@@ -126,7 +127,7 @@ class BytePairEncoder:
             raw = word.encode()
             whole = self.vocabulary.get(raw)
             if whole is None:
-                ids += self._merge(raw)
+                ids += self.merged(raw)
             else:
                 ids.append(whole)
         return struct.pack(f"<{len(ids)}I", *ids)
