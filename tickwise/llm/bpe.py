@@ -21,7 +21,8 @@ from pyspark.sql.types import BinaryType
 from tickwise.llm.batches import map_texts
 from tickwise.llm.vocabulary import SPLIT, CachedEncoder, load_ranks
 
-MASK = (1 << 64) - 1
+#: In place of a rank: no such token, and merged into the part before.
+NEVER, GONE = 1 << 32, -1
 
 
 class PerfectHash:
@@ -64,7 +65,7 @@ class PerfectHash:
         self.values = [values[key] for key in self.keys]
 
     def _slot(self, h: int, move: int) -> int:
-        return (((h ^ (move * 0x9E3779B97F4A7C15)) & MASK) * 0xD6E8FEB86659FD93 & MASK) % 0xFFFFFFFB % self.size
+        return ((h >> 32) + move * (h & 0x3FFFFFFF | 1)) % self.size
 
     def get(self, key: bytes) -> int | None:
         import xxhash
@@ -84,53 +85,53 @@ class BytePairEncoder:
         import regex
 
         self.vocabulary = vocabulary
-        ranks = dict(zip(vocabulary.keys, vocabulary.values))
-        self.bytes = [ranks[bytes([b])] for b in range(256)]
-        self.pairs = {ranks[token[:i]] << 32 | ranks[token[i:]]: rank for token, rank in ranks.items()
-                      for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
-        # Every merge starts from bytes: a list answers for those faster.
-        self.first = [self.pairs.get(self.bytes[a] << 32 | self.bytes[b]) for a in range(256) for b in range(256)]
+        self.ranks = dict(zip(vocabulary.keys, vocabulary.values))
+        self.bytes = [self.ranks[bytes([b])] for b in range(256)]
+        # Every merge starts from bytes: a table answers for those faster.
+        self.first = [[self.ranks.get(bytes([a, b]), NEVER) for b in range(256)] for a in range(256)]
         self.split = regex.compile(SPLIT).findall
         self.merged = functools.lru_cache(maxsize=1 << 18)(self._merge)
         self.encode = CachedEncoder(self._encode)
 
-    def _merge(self, word: bytes) -> list[int]:
-        """Ids of a pre-token that is no token itself. Heap entries hold a
-        pair's rank and the place of its left side; one whose sides have
-        merged since no longer yields that rank and is passed over."""
-        ids, n, rank_of = [self.bytes[b] for b in word], len(word), self.pairs.get
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        first = self.first
-        heap = [rank << 32 | at for at, (a, b) in enumerate(zip(word, word[1:]))
-                if (rank := first[a << 8 | b]) is not None]
+    def _merge(self, word: bytes) -> bytes:
+        """Packed ids of a pre-token that is no token itself. ``rank[i]`` is the
+        rank by which the part that starts at byte i would merge with the next,
+        or GONE once it has merged with the one before. Heap entries hold a rank
+        and a place; one that no longer agrees with ``rank`` is passed over."""
+        n, first, rank_of = len(word), self.first, self.ranks.get
+        before, after, ids = list(range(-1, n - 1)), list(range(1, n + 1)), [self.bytes[b] for b in word]
+        rank = [first[a][b] for a, b in zip(word, word[1:])]
+        rank.append(NEVER)
+        heap = [r << 32 | at for at, r in enumerate(rank) if r != NEVER]
         heapq.heapify(heap)
         while heap:
             entry = heapq.heappop(heap)
-            rank, left = entry >> 32, entry & 0xFFFFFFFF
-            right = after[left]
-            if right == n or rank_of(ids[left] << 32 | ids[right]) != rank:
+            merged, left = entry >> 32, entry & 0xFFFFFFFF
+            if rank[left] != merged:
                 continue
-            ids[left], ids[right] = rank, -1
-            after[left] = right = after[right]
-            if right < n:
-                before[right] = left
-                if (new := rank_of(rank << 32 | ids[right])) is not None:
+            right = after[left]
+            end = after[left] = after[right]
+            ids[left], rank[right], rank[left] = merged, GONE, NEVER
+            if end < n:
+                before[end] = left
+                new = rank[left] = rank_of(word[left:after[end]], NEVER)
+                if new != NEVER:
                     heapq.heappush(heap, new << 32 | left)
-            left = before[left]
-            if left >= 0 and (new := rank_of(ids[left] << 32 | rank)) is not None:
-                heapq.heappush(heap, new << 32 | left)
-        return [i for i in ids if i >= 0]
+            if left:
+                last = before[left]
+                new = rank[last] = rank_of(word[last:end], NEVER)
+                if new != NEVER:
+                    heapq.heappush(heap, new << 32 | last)
+        packed = [i for i, r in zip(ids, rank) if r != GONE]
+        return struct.pack(f"<{len(packed)}I", *packed)
 
     def _encode(self, text: str) -> bytes:
-        ids: list[int] = []
+        packed = []
         for word in self.split(text):
             raw = word.encode()
             whole = self.vocabulary.get(raw)
-            if whole is None:
-                ids += self.merged(raw)
-            else:
-                ids.append(whole)
-        return struct.pack(f"<{len(ids)}I", *ids)
+            packed.append(self.merged(raw) if whole is None else whole.to_bytes(4, "little"))
+        return b"".join(packed)
 
 
 @functools.lru_cache(maxsize=1)
