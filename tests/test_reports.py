@@ -34,3 +34,22 @@ def test_dedupe_is_idempotent(spark, small):
     once = R.dedupe_replayed(predictions(spark, small))
     twice = R.dedupe_replayed(once)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_risk_episodes_go_on_over_midnight(spark):
+    from tickwise.operators.reports import risk_episodes
+
+    day = 86400
+    forecasts = [("A", 0, 0.005), ("A", day - 60, 0.03), ("A", day, 0.04), ("A", 2 * day, 0.025), ("A", 2 * day + 60, 0.015),
+                 ("A", 3 * day, 0.03), ("a", 60, 0.001), ("A", 60, None), ("A", None, 0.5), (None, 0, 0.5)]
+    rows = spark.createDataFrame(
+        [("2025-01-01 00:00:00", 1, "r", *f) for f in forecasts + forecasts[:2]] + [("2024-01-01 00:00:00", 9, "r", "A", 0, 0.9)],
+        "prediction_timestamp string, batch_id long, run_id string, symbol string, interval_start long, predicted_volatility_60min double")
+    got = sorted(map(tuple, risk_episodes(rows).collect()), key=lambda r: (r[0], r[2]))
+    assert got == [
+        ("A", "LOW", 0, 0, 1, 0.005, None),
+        ("A", "HIGH", day - 60, 2 * day, 3, 0.04, "LOW"),
+        ("A", "MEDIUM", 2 * day + 60, 2 * day + 60, 1, 0.015, "HIGH"),
+        ("A", "HIGH", 3 * day, 3 * day, 1, 0.03, "MEDIUM"),
+        ("a", "LOW", 60, 60, 1, 0.001, None),
+    ]

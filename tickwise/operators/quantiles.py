@@ -1,15 +1,12 @@
 """Exact quantiles per group without holding a group in one task.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
-map in one task. Here values are first reduced to (group, value, frequency),
-then each wanted rank is located by repeated bucketing: per target, count the
-candidate values in ``buckets`` equal-width buckets between the current
-bounds, keep the bucket holding the rank, and narrow the bounds to that
-bucket's smallest and largest values. Once a target has at most
-``finish_at`` distinct candidates, a bounded window ranks them exactly.
-Each pass is an aggregation plus a window over at most ``buckets`` rows per
-target; no group is collected. Interpolation follows numpy's default: the
-value at rank q*(n-1), linearly between the neighbouring sorted values.
+map in one task. Here values are reduced to (group, value, frequency), sorted
+into range partitions, and numbered by a running count inside each partition
+plus the counts of the partitions before it; the rows holding the wanted ranks
+are then read off. A large group spans many partitions. Values follow Spark's
+order, in which NaN is above infinity. Interpolation follows numpy's default:
+the value at rank q*(n-1), linearly between the neighbouring sorted values.
 """
 
 from __future__ import annotations
@@ -20,78 +17,41 @@ from pyspark.sql import functions as F
 from tickwise.session import materialize
 
 
-def _prefix_before(w: Window, column: str):
-    return F.coalesce(F.sum(column).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
-def _locate(freq: DataFrame, targets: DataFrame, group: list[str], buckets: int, finish_at: int,
-            max_passes: int) -> DataFrame:
-    """``targets``: group columns, tid, rank (0-based, counting
-    frequencies), lo, hi. Returns (tid, value) for every target."""
-    found = []
-    pending = materialize(targets)
-    for _ in range(max_passes):
-        if pending.isEmpty():
-            break
-        cand = freq.join(pending, group).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        sizes = cand.groupBy("tid").agg(F.count(F.lit(1)).alias("_distinct"))
-        small = sizes.where(F.col("_distinct") <= finish_at).select("tid")
-        by_value = Window.partitionBy("tid").orderBy("v")
-        exact = cand.join(small, "tid", "left_semi").withColumn("_before", _prefix_before(by_value, "f"))
-        found.append(materialize(exact.where(
-            (F.col("_before") <= F.col("rank")) & (F.col("rank") < F.col("_before") + F.col("f"))
-        ).select("tid", F.col("v").alias("value"))))
-
-        rest = cand.join(small, "tid", "left_anti")
-        width = F.col("hi") - F.col("lo")
-        bucket = F.least(F.lit(buckets - 1), F.floor((F.col("v") - F.col("lo")) / width * buckets)).cast("int")
-        per_bucket = rest.withColumn("_b", F.when(width > 0, bucket).otherwise(F.lit(0))).groupBy(
-            "tid", *group, "rank", "_b").agg(
-            F.sum("f").alias("_n"), F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-        by_bucket = Window.partitionBy("tid").orderBy("_b")
-        cum = per_bucket.withColumn("_before", _prefix_before(by_bucket, "_n"))
-        pending = materialize(cum.where(
-            (F.col("_before") <= F.col("rank")) & (F.col("rank") < F.col("_before") + F.col("_n"))
-        ).select("tid", *group, (F.col("rank") - F.col("_before")).alias("rank"),
-                 F.col("_lo").alias("lo"), F.col("_hi").alias("hi")))
-    else:
-        if not pending.isEmpty():
-            raise RuntimeError("quantile refinement did not converge")
-    out = freq.limit(0).select(F.lit(0).cast("long").alias("tid"), F.col("v").alias("value"))
-    for part in found:
-        out = out.unionByName(part)
-    return out
+def _ranked(values: DataFrame, group: list[str], value: str, weight) -> DataFrame:
+    """(group, v, f, _before): distinct values, how often each occurs, and how
+    many of the group's values are smaller."""
+    freq = values.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).alias("v")).agg(
+        F.sum(weight).cast("long").alias("f"))
+    # The partition number is stored with the rows: ranges come from a sample
+    # and could differ if they were computed again.
+    placed = materialize(freq.repartitionByRange(*group, "v").withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*group, "_part").agg(F.sum("f").alias("_n")).select(
+        *group, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*group)).alias("_total"))
+    inside = Window.partitionBy(*group, "_part").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("_local", F.coalesce(F.sum("f").over(inside), F.lit(0)))
+    return local.join(offsets, [*group, "_part"]).select(
+        *group, "v", "f", "_total", (F.col("_offset") + F.col("_local")).alias("_before"))
 
 
 def exact_quantiles(values: DataFrame, group: list[str], value: str, quantiles: dict[str, float],
-                    weight: str | None = None, buckets: int = 1024, finish_at: int = 4096,
-                    max_passes: int = 12) -> DataFrame:
+                    weight: str | None = None) -> DataFrame:
     """One row per group with a column per ``quantiles`` entry (name -> q)
     holding the exact interpolated quantile of ``value`` (nulls ignored;
-    ``weight`` counts repeated values). Groups without values are absent."""
-    w = F.col(weight) if weight else F.lit(1)
-    freq = materialize(values.where(F.col(value).isNotNull()).groupBy(*group, F.col(value).alias("v")).agg(
-        F.sum(w).cast("long").alias("f")))
-    stats = freq.groupBy(*group).agg(F.sum("f").alias("_n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-    specs = []
+    ``weight`` counts repeated values). Groups without values or with a null
+    key are absent."""
+    ranked = _ranked(values, group, value, F.col(weight) if weight else F.lit(1))
+
+    def at(rank):
+        """The value that holds a rank (from 0) in its group's sorted values."""
+        return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("f")), F.col("v")))
+
+    sides, out = [], []
     for i, (name, q) in enumerate(quantiles.items()):
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        specs.append(F.struct(F.lit(name).alias("name"), F.lit(2 * i).alias("tid_lo"),
-                              F.floor(pos).cast("long").alias("k_lo"), F.ceil(pos).cast("long").alias("k_hi"),
-                              (pos - F.floor(pos)).alias("frac")))
-    wanted = materialize(stats.select(*group, "_n", "lo", "hi", F.explode(F.array(*specs)).alias("_q")).withColumn(
-        "_gid", F.monotonically_increasing_id()))
-    targets = wanted.select(*group, "lo", "hi", F.explode(F.array(
-        F.struct((F.col("_gid") * 1000 + F.col("_q.tid_lo")).alias("tid"), F.col("_q.k_lo").alias("rank")),
-        F.struct((F.col("_gid") * 1000 + F.col("_q.tid_lo") + 1).alias("tid"), F.col("_q.k_hi").alias("rank")),
-    )).alias("_t")).select(*group, "_t.tid", "_t.rank", "lo", "hi")
-    located = _locate(freq, targets, group, buckets, finish_at, max_passes)
-    lo_v = located.select(F.col("tid").alias("_tlo"), F.col("value").alias("_vlo"))
-    hi_v = located.select(F.col("tid").alias("_thi"), F.col("value").alias("_vhi"))
-    joined = wanted.withColumns({
-        "_tlo": F.col("_gid") * 1000 + F.col("_q.tid_lo"),
-        "_thi": F.col("_gid") * 1000 + F.col("_q.tid_lo") + 1,
-    }).join(lo_v, "_tlo").join(hi_v, "_thi")
-    result = joined.select(*group, F.col("_q.name").alias("_name"),
-                           (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_q.frac")).alias("_value"))
-    return result.groupBy(*group).pivot("_name", list(quantiles)).agg(F.first("_value"))
+        place = F.lit(float(q)) * (F.col("_total") - 1)
+        sides += [at(F.floor(place)).alias(f"_lo{i}"), at(F.ceil(place)).alias(f"_hi{i}"),
+                  F.max(place - F.floor(place)).alias(f"_share{i}")]
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        out.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * F.col(f"_share{i}")).cast("double").alias(name))
+    return ranked.groupBy(*group).agg(*sides).select(*group, *out)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.risk import HIGH_THRESHOLD, MEDIUM_THRESHOLD, risk_band, usable
-from tickwise.functions.times import parse_iso_time, parse_result_time, utc_date
+from tickwise.functions.times import epoch_day, parse_iso_time, parse_result_time, utc_date
 
 FORECAST = "predicted_volatility_60min"
 NOT_AVAILABLE = "N/A"
@@ -177,3 +177,44 @@ def latency_quantiles(predictions: DataFrame) -> DataFrame:
         F.percentile("latency_seconds", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("_q"))
     return q.select("symbol", "day", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                     F.col("_q")[2].alias("p99"))
+
+
+def stored_forecasts(predictions: DataFrame) -> DataFrame:
+    """One ``forecast`` per (symbol, interval_start): the usable one of the
+    newest prediction time, then batch, run and value."""
+    order = F.struct(parse_result_time(F.col("prediction_timestamp")), "batch_id", "run_id", FORECAST)
+    return predictions.where(usable(F.col(FORECAST))).groupBy("symbol", "interval_start").agg(
+        F.max_by(FORECAST, order).alias("forecast"))
+
+
+def risk_episodes(predictions: DataFrame) -> DataFrame:
+    """Unbroken spells of one risk band in each symbol's forecasts, with their
+    ends, length, peak and the band before. Forecasts without a symbol or minute
+    are left out; missing minutes do not end a spell.
+
+    Spells are found per UTC day, then those that go on over midnight are joined
+    through a table of one row per symbol and day, so that no task holds a
+    symbol's whole history."""
+    in_day = Window.partitionBy("symbol", "_day").orderBy("interval_start")
+    banded = stored_forecasts(predictions).where("symbol is not null and interval_start is not null").select(
+        "*", risk_band(F.col("forecast")).alias("risk_signal"), epoch_day(F.col("interval_start")).alias("_day"))
+    rows = banded.withColumn("_before", F.lag("risk_signal").over(in_day)).withColumn(
+        "_spell", F.sum(F.when(F.col("_before") == F.col("risk_signal"), 0).otherwise(1)).over(in_day))
+    spells = rows.groupBy("symbol", "_day", "_spell").agg(
+        F.min("risk_signal").alias("risk_signal"), F.min_by("_before", "interval_start").alias("_before"),
+        F.min("interval_start").alias("first_interval"), F.max("interval_start").alias("last_interval"),
+        F.count(F.lit(1)).alias("forecasts"), F.max("forecast").alias("peak_forecast"))
+    by_day = Window.partitionBy("symbol").orderBy("_day")
+    days = spells.groupBy("symbol", "_day").agg(
+        F.min_by("risk_signal", "_spell").alias("_first"), F.max_by("risk_signal", "_spell").alias("_last"),
+        F.max("_spell").alias("_n")).withColumn("_carried", F.lag("_last").over(by_day)).withColumn(
+        "_joined", F.when(F.col("_carried") == F.col("_first"), 1).otherwise(0))
+    # Numbers of a symbol's spells go on from day to day; a joined one keeps its number.
+    new = F.col("_n") - F.col("_joined")
+    numbered = days.select("symbol", "_day", "_carried", (F.sum(new).over(by_day) - F.col("_n")).alias("_offset"))
+    return spells.join(numbered, ["symbol", "_day"]).groupBy(
+        "symbol", (F.col("_offset") + F.col("_spell")).alias("_episode")).agg(
+        F.min("risk_signal").alias("risk_signal"), F.min("first_interval").alias("first_interval"),
+        F.max("last_interval").alias("last_interval"), F.sum("forecasts").alias("forecasts"),
+        F.max("peak_forecast").alias("peak_forecast"),
+        F.min_by(F.coalesce("_before", "_carried"), "first_interval").alias("previous_band")).drop("_episode")

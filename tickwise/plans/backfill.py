@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.risk import risk_band, usable
-from tickwise.functions.times import format_result_time, parse_iso_time, parse_result_time, seconds_between
+from tickwise.functions.risk import risk_band
+from tickwise.functions.times import format_result_time, parse_iso_time, seconds_between
 from tickwise.operators import candles as C
 from tickwise.operators.features import feature_table
+from tickwise.operators.reports import stored_forecasts
 from tickwise.operators.scoring import FORECAST, load_tree_ensembles, score_tree_models, score_with_models
 from tickwise.plans.market import archive, archive_features, topic_decoded
 from tickwise.plans.results import predictions as stored_predictions
@@ -119,10 +120,7 @@ def forecast_vs_realized(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.col("realized_vol_60").alias("realized"))
     realized = series.join(later, ["symbol", "series_pos"]).where(F.col("realized").isNotNull()).select(
         "symbol", "interval_start", "realized")
-    preds = stored_predictions(spark, tables_dir).where(usable(F.col(FORECAST)))
-    order = F.struct(parse_result_time(F.col("prediction_timestamp")), F.col("batch_id"), F.col("run_id"))
-    stored = preds.groupBy("symbol", "interval_start").agg(F.max_by(FORECAST, order).alias("forecast"))
-    both = stored.join(realized, ["symbol", "interval_start"])
+    both = stored_forecasts(stored_predictions(spark, tables_dir)).join(realized, ["symbol", "interval_start"])
     error = F.col("forecast") - F.col("realized")
     return both.select("symbol", "interval_start", "forecast", "realized",
                        error.alias("error"), F.abs(error).alias("abs_error"))

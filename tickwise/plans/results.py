@@ -122,6 +122,11 @@ def rebanded_risk(spark, tables_dir, high: float = R.HIGH_THRESHOLD, medium: flo
     return R.rebanded_risk(predictions(spark, tables_dir), high, medium)
 
 
+def risk_episodes(spark, tables_dir):
+    """How long each symbol stayed in a risk band: spells with start, end and peak."""
+    return R.risk_episodes(predictions(spark, tables_dir))
+
+
 def rewrite_deduped_sink(spark: SparkSession, sink_path: str) -> int:
     """Clean a prediction sink partitioned by ``batch_id`` in place: only
     the batch partitions holding a repeated (batch_id, symbol, interval_start)
