@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tickwise.llm.batches import chunks
+from tickwise.llm.batches import chunks, map_texts
 
 #: Common English insults.
 LEXICON = ("clown", "disgusting", "dumb", "garbage", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -57,7 +57,13 @@ def starts(text: str) -> set[str]:
     return found
 
 
-def _marks(labelled: DataFrame, most: int, least_gain: float = 8.0) -> list[str]:
+def _vocabularies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and, as ``text``, the text's distinct words in lower case.
+    They have the same beginnings as the whole text, and are far shorter."""
+    return map_texts(docs, lambda texts: {"text": [" ".join(sorted(set(WORDS.findall(t.lower())))) for t in texts]}, "text string")
+
+
+def _marks(docs: DataFrame, known: DataFrame, most: int, least_gain: float = 8.0) -> list[str]:
     """Word beginnings that mark toxic rows, the strongest evidence first: how
     much likelier they are there, in nats, times the rows that hold them. Under
     ``least_gain`` chance alone finds some in a large vocabulary."""
@@ -71,9 +77,9 @@ def _marks(labelled: DataFrame, most: int, least_gain: float = 8.0) -> list[str]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(held, pa.string()), pa.array(bad, pa.int64()), pa.array(good, pa.int64())], ["mark", "bad", "good"])
 
-    rows = labelled.groupBy("toxic").count().collect()
+    rows = docs.select("doc_id").join(known, "doc_id").groupBy("toxic").count().collect()
     n = {r["toxic"]: r["count"] for r in rows}
-    found = labelled.select("toxic", "text").mapInArrow(count, "mark string, bad long, good long").groupBy("mark").agg(
+    found = _vocabularies(docs).join(known, "doc_id").select("toxic", "text").mapInArrow(count, "mark string, bad long, good long").groupBy("mark").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad > 1")
     gain = F.col("bad") * F.log((F.col("bad") + 0.1) / (F.col("good") + 0.5) * (n.get(0, 0) + 1) / (n.get(1, 0) + 1))
     return [r["mark"] for r in found.where(gain >= least_gain).orderBy(gain.desc(), "mark").limit(most).collect()]
@@ -128,10 +134,10 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, rows:
     lexicon speaks.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    readable = docs.where("text is not null").select("doc_id", "text")
     if allowed is not None:
-        known = known.where(allowed)
-    labelled = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id")
-    mined = _marks(labelled, features)
+        known, readable = known.where(allowed), readable.where(allowed)
+    mined = _marks(readable, known, features)
     lexicon = [w[:STARTS[-1]] if len(w) >= STARTS[-1] else w + " " for w in LEXICON]
     names = list(dict.fromkeys(lexicon + mined))
     number = {g: i for i, g in enumerate(names)}
@@ -142,7 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, rows:
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(held, pa.list_(pa.int32()))], ["toxic", "held"])
 
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text").mapInArrow(
+    sample = readable.join(F.broadcast(drawn), "doc_id").select("toxic", "text").mapInArrow(
         hold, "toxic int, held array<int>").toPandas()
     held = [np.asarray(h, dtype=np.int64) for h in sample["held"]]
     given = sample["toxic"].to_numpy(dtype=float)
