@@ -66,7 +66,8 @@ def _vocabularies(docs: DataFrame) -> DataFrame:
 def _marks(docs: DataFrame, known: DataFrame, most: int, least_gain: float = 8.0) -> list[str]:
     """Word beginnings that mark toxic rows, the strongest evidence first: how
     much likelier they are there, in nats, times the rows that hold them. Under
-    ``least_gain`` chance alone finds some in a large vocabulary."""
+    ``least_gain`` chance alone finds some in a large vocabulary. Labels grow
+    with the corpus, so they are never broadcast."""
     def count(batches):
         for batch in chunks(batches):
             held: dict[str, list[int]] = {}
@@ -79,7 +80,7 @@ def _marks(docs: DataFrame, known: DataFrame, most: int, least_gain: float = 8.0
 
     rows = docs.select("doc_id").join(known, "doc_id").groupBy("toxic").count().collect()
     n = {r["toxic"]: r["count"] for r in rows}
-    found = _vocabularies(docs).join(known, "doc_id").select("toxic", "text").mapInArrow(count, "mark string, bad long, good long").groupBy("mark").agg(
+    found = _vocabularies(docs).join(known.hint("merge"), "doc_id").select("toxic", "text").mapInArrow(count, "mark string, bad long, good long").groupBy("mark").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad > 1")
     gain = F.col("bad") * F.log((F.col("bad") + 0.1) / (F.col("good") + 0.5) * (n.get(0, 0) + 1) / (n.get(1, 0) + 1))
     return [r["mark"] for r in found.where(gain >= least_gain).orderBy(gain.desc(), "mark").limit(most).collect()]
