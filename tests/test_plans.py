@@ -62,3 +62,10 @@ def test_flagship_windows_only_each_series_tail(spark, small):
     # Plans print parents first: the feature windows sit above the semi join
     # that keeps only the newest days of each symbol.
     assert semi and windows and min(windows) < semi[0]
+
+
+def test_feed_text_is_never_shuffled(spark, small):
+    for job in (feed.decode_feed_frames, feed.parse_heartbeats, feed.rejected_trade_elements, feed.feed_to_candle_topic):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan()
+        shuffled = [line for line in plan.toString().splitlines() if "Aggregate [" in line]
+        assert shuffled and not any("value#" in line or "_v#" in line for line in shuffled)

@@ -1,6 +1,9 @@
 """Dashboard queries on hand-built prediction rows."""
 
+import json
+
 from tickwise.operators import reports as R
+from tickwise.plans import dashboard, results
 from tickwise.schemas import PREDICTIONS
 
 
@@ -53,3 +56,14 @@ def test_risk_episodes_go_on_over_midnight(spark):
         ("A", "HIGH", 3 * day, 3 * day, 1, 0.03, "MEDIUM"),
         ("a", "LOW", 60, 60, 1, 0.001, None),
     ]
+
+
+def test_refresh_returns_the_values_of_every_panel(spark, small):
+    rows = dashboard.dashboard_refresh(spark, small).collect()
+    shown = {}
+    for panel, row in rows:
+        shown.setdefault(panel, []).append(json.loads(row))
+    assert set(shown) == set(dashboard.Dashboard(spark, small).panels())
+    kpis = results.headline_kpis(spark, small).first().asDict()
+    assert shown["headline"] == [kpis]
+    assert len(shown["recent_predictions"]) == 20 and "predicted_volatility_60min" in shown["recent_predictions"][0]

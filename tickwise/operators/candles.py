@@ -217,22 +217,23 @@ def encode_candle_records(candles: DataFrame) -> DataFrame:
     )
 
 
-def decode_candle_topic(topic: DataFrame) -> DataFrame:
+def decode_candle_topic(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Topic rows -> typed candle rows plus a ``reason`` column that is null
     for accepted records and names the problem otherwise.
 
     A record is usable when its value is UTF-8 JSON holding an object with a
     string ``symbol`` and an integer ``interval_start`` (or a string of one).
     Prices and volume accept JSON numbers or numeric strings; the key is
-    ignored. Nothing is deduplicated.
+    ignored. Nothing is deduplicated. Columns of ``topic`` named in ``keep``
+    stay beside the decoded ones.
     """
     text = F.col("value").cast("string")
     v = J.parse(F.when(F.is_valid_utf8(text), text))
     decoded = topic.select(
-        "partition", "offset",
+        "partition", "offset", *keep,
         v.alias("_v"),
     ).select(
-        "partition", "offset",
+        "partition", "offset", *keep,
         J.get(F.col("_v"), "$.timestamp", "string").alias("timestamp"),
         J.get_string(F.col("_v"), "$.symbol").alias("symbol"),
         J.get_integer(F.col("_v"), "$.interval_start").alias("interval_start"),
@@ -247,7 +248,7 @@ def decode_candle_topic(topic: DataFrame) -> DataFrame:
         .when(F.col("interval_start").isNull(), F.lit("bad_interval_start"))
     )
     return decoded.select(
-        "partition", "offset", *CANDLE_COLUMNS,
+        "partition", "offset", *keep, *CANDLE_COLUMNS,
         parse_iso_time(F.col("timestamp")).alias("emit_time"),
         reason.alias("reason"),
     )

@@ -22,11 +22,6 @@ HEARTBEAT_CHANNEL = "heartbeats"
 TRADE_ORDER = ("trade_time", "frame_offset", "event_pos", "trade_pos")
 
 
-def unique_frames(feed_frames: DataFrame) -> DataFrame:
-    """One row per frame_offset (stored copies are identical)."""
-    return feed_frames.dropDuplicates(["frame_offset"])
-
-
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Add the parsed frame ``_v`` (VARIANT) and ``channel``; ``channel`` is
     null exactly when the frame is unusable (not a JSON object with a string

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,7 @@ class Dashboard:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One refresh of the dashboard: the row count of every panel."""
-    panels = Dashboard(spark, tables_dir).refresh()
-    counts = [frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("panel"), "rows")
-              for name, frame in panels.items()]
-    out = counts[0]
-    for frame in counts[1:]:
-        out = out.unionByName(frame)
-    return out
+    """One refresh of the dashboard: every row of every panel, as JSON."""
+    rows = [frame.select(F.lit(name).alias("panel"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+            for name, frame in Dashboard(spark, tables_dir).refresh().items()]
+    return reduce(DataFrame.unionByName, rows)

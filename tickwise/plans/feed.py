@@ -18,19 +18,20 @@ FEED_SOURCE = "tradefeed-ws"
 
 class FeedView:
     """The landed frames decoded once per job: classified frames, typed
-    trade elements and heartbeat clocks.
+    trade elements and heartbeat clocks. Stored copies of a frame are removed
+    after decoding, so no shuffle carries raw text.
 
     Jobs that use the decoded pieces in several branches pass
     ``materialize=True``: JSON parsing is the costly step, so the pieces are
     written once (without the raw text) instead of parsed per branch."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = False):
-        frames = FD.classify_frames(FD.unique_frames(read_table(spark, tables_dir, "feed_frames")))
-        self.elements = FD.trade_elements(frames)
-        self.clocks = FD.heartbeat_clock(frames)
-        self.frames = frames
+        frames = FD.classify_frames(read_table(spark, tables_dir, "feed_frames"))
+        self.elements = FD.trade_elements(frames).dropDuplicates(["frame_offset", "event_pos", "trade_pos"])
+        self.clocks = FD.heartbeat_clock(frames).dropDuplicates(["frame_offset"])
+        self.frames = frames.select("frame_offset", "received_at", "channel").dropDuplicates(["frame_offset"])
         if materialize:
-            self.frames = materialize_df(frames.select("frame_offset", "received_at", "channel"))
+            self.frames = materialize_df(self.frames)
             self.elements = materialize_df(self.elements)
             self.clocks = materialize_df(self.clocks)
 

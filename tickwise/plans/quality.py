@@ -9,6 +9,7 @@ from tickwise.functions.times import hour_start
 from tickwise.operators import candles as C
 from tickwise.operators.dominance import RADIX_BITS, dominance_counts
 from tickwise.operators.prefix import running_max_before
+from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
 
@@ -43,31 +44,35 @@ def topic_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly health per topic partition: records, unusable records, null
     keys, redeliveries, revisions and out-of-order arrivals.
 
-    'Earlier' means a smaller offset in the same partition. First offsets per
+    The topic is read and decoded once, into narrow rows in which a digest
+    stands for the value. 'Earlier' means a smaller offset in the same
+    partition. First offsets per
     value and per key come from partial aggregations joined back; the running
     maximum of interval_start is computed blockwise, so a single-partition
     topic never becomes a single task."""
-    topic = read_table(spark, tables_dir, "candle_topic")
-    decoded = C.decode_candle_topic(topic).select("partition", "offset", "symbol", "interval_start", "reason")
-    rows = topic.select("partition", "offset", "key", "value", "timestamp").join(
-        decoded, ["partition", "offset"])
-    first_value = rows.groupBy("partition", "value").agg(F.min("offset").alias("_first_value"))
+    topic = read_table(spark, tables_dir, "candle_topic").select(
+        "partition", "offset", "value", hour_start(F.col("timestamp")).alias("hour_start"),
+        F.col("key").isNull().alias("null_key"), F.unhex(F.sha2("value", 256)).alias("digest"))
+    own = ("hour_start", "null_key", "digest")
+    rows = materialize(C.decode_candle_topic(topic, keep=own).select(
+        "partition", "offset", *own, "symbol", "interval_start", "reason"))
+    first_value = rows.groupBy("partition", "digest").agg(F.min("offset").alias("_first_value"))
     usable = rows.where(F.col("reason").isNull())
     first_key = usable.groupBy("partition", "symbol", "interval_start").agg(F.min("offset").alias("_first_key"))
     highest = running_max_before(
         usable.select("partition", "offset", "interval_start"), ["partition"], "offset",
         "interval_start", "_max_before").select("partition", "offset", "_max_before")
     flagged = (
-        rows.join(first_value, ["partition", "value"])
+        rows.join(first_value, ["partition", "digest"])
         .join(first_key, ["partition", "symbol", "interval_start"], "left")
         .join(highest, ["partition", "offset"], "left")
     )
     ok = F.col("reason").isNull()
     redelivery = F.col("offset") > F.col("_first_value")
-    return flagged.withColumn("hour_start", hour_start(F.col("timestamp"))).groupBy("partition", "hour_start").agg(
+    return flagged.groupBy("partition", "hour_start").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~ok, 1)).alias("unusable"),
-        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
+        F.count(F.when(F.col("null_key"), 1)).alias("null_keys"),
         F.count(F.when(redelivery, 1)).alias("redeliveries"),
         F.count(F.when(ok & ~redelivery & (F.col("offset") > F.col("_first_key")), 1)).alias("revisions"),
         F.count(F.when(ok & (F.col("interval_start") < F.col("_max_before")), 1)).alias("out_of_order"),
@@ -87,10 +92,10 @@ def revisions_beyond_horizon(spark: SparkSession, tables_dir: str, n: int = C.DE
     minute), computed exactly without pairing records."""
     topic = read_table(spark, tables_dir, "candle_topic")
     width = topic.agg(F.max("partition")).scalar()
-    records = C.accepted_records(C.decode_candle_topic(topic)).select(
+    records = materialize(C.accepted_records(C.decode_candle_topic(topic)).select(
         "partition", "offset", "symbol", "interval_start",
         # Arrival coordinate: 0 for the archive, then (offset, partition) in order.
-        (F.lit(1) + F.col("offset") * (F.coalesce(width, F.lit(0)) + 1) + F.col("partition")).alias("y"))
+        (F.lit(1) + F.col("offset") * (F.coalesce(width, F.lit(0)) + 1) + F.col("partition")).alias("y")))
     archive = read_table(spark, tables_dir, "candles").where(
         F.col("symbol").isNotNull() & F.col("interval_start").isNotNull()).select(
         "symbol", "interval_start", F.lit(0).cast("long").alias("y"))
