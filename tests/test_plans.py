@@ -6,7 +6,7 @@ import pytest
 from tickwise.plans import backfill, feed, market, quality, results
 
 ROW_LEVEL_JOBS = [
-    market.candle_features, market.tree_model_scores, market.latest_symbol_risk, market.trade_candles,
+    market.candle_features, market.trade_candles,
     market.upsert_candles, market.history_snapshot_update, feed.decode_feed_frames, feed.late_trade_repair,
     quality.topic_quality_summary, quality.redelivered_trades, results.dedupe_replayed_predictions,
     results.run_metrics_from_batch_log, backfill.forecast_vs_realized,
@@ -26,8 +26,10 @@ def test_jvm_only_and_partitioned_windows(spark, small, job):
             assert "], [], [" not in line, line
 
 
-def test_model_objects_use_arrow_batches(spark, small):
-    plan = physical(backfill.score_with_model_objects(spark, small))
+@pytest.mark.parametrize("job", [backfill.score_with_model_objects, market.tree_model_scores, market.latest_symbol_risk],
+                         ids=lambda f: f.__name__)
+def test_models_score_arrow_batches(spark, small, job):
+    plan = physical(job(spark, small))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 

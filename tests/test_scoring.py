@@ -1,5 +1,5 @@
-"""Tree scoring: compiled expression, pandas ensembles and a plain-Python
-walk of the node table must agree; risk bands follow strict bounds."""
+"""Tree scoring: ensembles and a plain-Python walk of the node table must
+agree; risk bands follow strict bounds."""
 
 import math
 
@@ -37,19 +37,17 @@ def python_forecast(nodes, symbol, feats):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_three_scorers_agree(spark, request, which):
+def test_ensembles_agree_with_a_plain_walk(spark, request, which):
     tables = request.getfixturevalue(which)
     feats = market.archive_features(spark, tables).persist()
     nodes_df = spark.read.parquet(f"{tables}/tree_nodes.parquet")
     nodes = [r.asDict() for r in nodes_df.collect()]
-    compiled = {(r.symbol, r.interval_start): r.predicted_volatility_60min
-                for r in TreeModelScorer(nodes_df)(feats).collect()}
-    vectorised = {(r.symbol, r.interval_start): r.predicted_volatility_60min
-                  for r in TreeModelScorer(nodes_df, max_expression_nodes=0)(feats).collect()}
+    scored = {(r.symbol, r.interval_start): r.predicted_volatility_60min
+              for r in TreeModelScorer(nodes_df)(feats).collect()}
     for r in feats.collect():
         want = python_forecast(nodes, r.symbol, {c: r[c] for c in FEATURE_COLUMNS})
-        for got in (compiled[(r.symbol, r.interval_start)], vectorised[(r.symbol, r.interval_start)]):
-            assert (want is None and got is None) or got == pytest.approx(want, rel=1e-12), (r.symbol, r.interval_start)
+        got = scored[(r.symbol, r.interval_start)]
+        assert (want is None and got is None) or got == pytest.approx(want, rel=1e-12), (r.symbol, r.interval_start)
 
 
 def test_fixture_models(spark):
@@ -78,9 +76,8 @@ def test_fixture_models(spark):
     df = spark.createDataFrame(
         [(s, *[f[c] for c in FEATURE_COLUMNS]) for s, f, _ in cases],
         "symbol string, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
-    for scorer in (TreeModelScorer(nodes), TreeModelScorer(nodes, max_expression_nodes=0)):
-        got = [r.predicted_volatility_60min for r in scorer(df).collect()]
-        assert got == [want for _, _, want in cases]
+    got = [r.predicted_volatility_60min for r in TreeModelScorer(nodes)(df).collect()]
+    assert got == [want for _, _, want in cases]
 
 
 def test_model_objects_get_one_matrix_call_per_symbol(spark, small):
