@@ -47,10 +47,14 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch):
         monkeypatch.setattr(simhash, "GROUP", limit)
         links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "value long"))
         found = {r.node: r.component for r in connected_components(links).collect()}
-        all_values = np.array(sorted(values))
-        for a in all_values:
-            near = all_values[np.bitwise_count(all_values ^ a) <= 3]
-            assert len({found.get(int(x), int(x)) for x in near}) == 1
+        for a in values:
+            near = [x for x in values if ((x ^ a) & (1 << 64) - 1).bit_count() <= 3]
+            assert len({found.get(x, x) for x in near}) == 1
+
+
+def test_links_across_the_sign_bit():
+    values = [0, (1 << 10) - (1 << 63), 0b11110000]
+    assert simhash._span(np.array(values), 3) == [(values[0], values[1])]
 
 
 def test_near_duplicates_of_odd_documents(odd_docs, no_docs):

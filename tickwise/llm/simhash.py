@@ -63,7 +63,7 @@ def _span(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             value = reached.pop()
-            near = np.bitwise_count(rest ^ value) <= radius
+            near = np.bitwise_count((rest ^ value).view(np.uint64)) <= radius
             if near.any():
                 found = rest[near]
                 links.extend((int(value), int(x)) for x in found)
