@@ -3,7 +3,7 @@
 import json
 
 from tickwise.operators import reports as R
-from tickwise.plans import dashboard, results
+from tickwise.plans import dashboard, quality, results
 from tickwise.schemas import PREDICTIONS
 
 
@@ -67,3 +67,14 @@ def test_refresh_returns_the_values_of_every_panel(spark, small):
     kpis = results.headline_kpis(spark, small).first().asDict()
     assert shown["headline"] == [kpis]
     assert len(shown["recent_predictions"]) == 20 and "predicted_volatility_60min" in shown["recent_predictions"][0]
+
+
+def test_topic_health_counts_records_without_a_value(spark, tmp_path):
+    path = str(tmp_path / "candle_topic.parquet")
+    rows = [(0, 0, None, None), (0, 1, "k", None), (0, 2, "k", "{}")]
+    records = spark.createDataFrame(rows, "partition int, offset long, key string, value string")
+    topic = records.selectExpr("cast(key as binary) key", "cast(value as binary) value", "'candles' topic", "partition", "offset",
+                               "timestamp'2025-01-01 00:10:00Z' timestamp", "0 timestampType")
+    topic.write.parquet(path)
+    found = quality.topic_quality_summary(spark, str(tmp_path)).first()
+    assert (found.records, found.unusable, found.null_keys, found.redeliveries) == (3, 3, 1, 1)

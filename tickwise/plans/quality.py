@@ -50,9 +50,11 @@ def topic_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     value and per key come from partial aggregations joined back; the running
     maximum of interval_start is computed blockwise, so a single-partition
     topic never becomes a single task."""
+    # Null values are alike too; no digest is empty.
+    digest = F.coalesce(F.unhex(F.sha2("value", 256)), F.lit(b""))
     topic = read_table(spark, tables_dir, "candle_topic").select(
         "partition", "offset", "value", hour_start(F.col("timestamp")).alias("hour_start"),
-        F.col("key").isNull().alias("null_key"), F.unhex(F.sha2("value", 256)).alias("digest"))
+        F.col("key").isNull().alias("null_key"), digest.alias("digest"))
     own = ("hour_start", "null_key", "digest")
     rows = materialize(C.decode_candle_topic(topic, keep=own).select(
         "partition", "offset", *own, "symbol", "interval_start", "reason"))
