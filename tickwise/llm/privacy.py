@@ -102,18 +102,20 @@ def _surroundings(docs: DataFrame, reach: int) -> DataFrame:
 def disclosing_terms(docs: DataFrame, places: DataFrame, threshold: float = 0.75, contexts: int = 5) -> DataFrame:
     """Terms that give an identifier away: ``value``, ``term``, ``disclosure``.
 
-    Copies of one passage prove nothing, so an identifier and a term must meet
-    in ``contexts`` different surroundings. Document frequencies are counted
-    over the whole table.
+    Identifiers, terms and their meetings are all counted in different texts of
+    the whole table. Copies of one passage prove nothing, so an identifier and a
+    term must also meet in ``contexts`` different surroundings.
     """
-    places = places.select("value", "around").distinct()
-    known = places.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= contexts)
-    pairs = (places.join(known, "value").select("value", "n_value", F.explode(_terms(F.col("around"))).alias("term"))
-             .groupBy("value", "n_value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= contexts))
-    spread = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    size = docs.agg(F.count("*").alias("n"))
-    content = F.log(F.col("n") / F.least("n_value", "n"))
-    shared = F.log(F.col("n") * F.col("n_both") / (F.col("n_value") * F.greatest("n_term", "n_both")))
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
+    known = places.groupBy("value").agg(F.count_distinct("text_hash").alias("n_value"), F.count_distinct("around").alias("n_around")).where(
+        F.col("n_around") >= contexts).select("value", "n_value")
+    pairs = (places.join(known, "value").select("value", "n_value", "text_hash", "around", F.explode(_terms(F.col("around"))).alias("term"))
+             .groupBy("value", "n_value", "term").agg(F.count_distinct("text_hash").alias("n_both"), F.count_distinct("around").alias("n_around"))
+             .where(F.col("n_around") >= contexts))
+    spread = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    size = texts.agg(F.count("*").alias("n"))
+    content = F.log(F.col("n") / F.col("n_value"))
+    shared = F.log(F.col("n") * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
     scored = pairs.join(spread, "term").join(F.broadcast(size)).withColumn(
         "disclosure", F.when(content > 0, F.least(F.lit(1.0), shared / content)))
     return scored.where(F.col("disclosure") >= threshold).select("value", "term", "disclosure")
