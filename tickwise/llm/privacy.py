@@ -2,7 +2,7 @@
 
 Direct identifiers (mail and network addresses, card and phone numbers) are
 found by patterns. What is left can still give a person away: a word that the
-corpus holds almost only next to one identifier tells as much as it does. The
+corpus holds almost only together with one identifier tells as much as it does. The
 disclosure of an identifier by a term is their pointwise mutual information
 over the identifier's own information content: 1 means that the term's presence
 settles it, 0 that it says nothing. Terms beyond a threshold are generalised to
@@ -88,35 +88,43 @@ def _terms(text: Column) -> Column:
 
 
 def _surroundings(docs: DataFrame, reach: int) -> DataFrame:
-    """Each identifier in a text (``text_hash``, ``value``) with the words
-    within ``reach`` characters on either side."""
-    s = F.col("s")
-    before = F.substring("text", F.greatest(F.lit(1), s.start - reach + 1), F.least(F.lit(reach), s.start))
-    after = F.substring("text", s.end + 1, F.lit(reach))
-    return docs.where(F.col("text").rlike("[0-9@]")).select(
-        "text", F.xxhash64("text").alias("text_hash"), F.explode(identifier_spans(F.col("text"))).alias("s")).select(
-        "text_hash", s.value.alias("value"),
-        F.concat_ws(" ", F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", "")).alias("around"))
+    """Each identifier in a text (``text_hash``, ``value``) with ``around``, a
+    hash of the words within ``reach`` characters on either side. Words that the
+    reach cuts are left out."""
+    s, text = F.col("s"), F.col("text")
+    before = F.substring(text, F.greatest(F.lit(1), s.start - reach + 1), F.least(F.lit(reach), s.start))
+    after = F.substring(text, s.end + 1, F.lit(reach))
+    before = F.when(s.start > reach, F.regexp_replace(before, r"^\S*", "")).otherwise(before)
+    after = F.when(F.length(text) > s.end + reach, F.regexp_replace(after, r"\S*$", "")).otherwise(after)
+    return docs.where(text.rlike("[0-9@]")).select(
+        "text", F.xxhash64("text").alias("text_hash"), F.explode(identifier_spans(text)).alias("s")).select(
+        "text_hash", s.value.alias("value"), F.xxhash64(F.concat_ws(" ", before, after)).alias("around"))
 
 
 def disclosing_terms(docs: DataFrame, places: DataFrame, threshold: float = 0.75, contexts: int = 5) -> DataFrame:
     """Terms that give an identifier away: ``value``, ``term``, ``disclosure``.
 
-    Identifiers, terms and their meetings are all counted in different texts of
-    the whole table. Copies of one passage prove nothing, so an identifier and a
-    term must also meet in ``contexts`` different surroundings.
+    Any term of a text counts, however far from the identifier. Identifiers,
+    terms and their meetings are all counted in different texts of the whole
+    table. Copies of one passage prove nothing, so the identifier must also have
+    ``contexts`` different surroundings in the texts that hold the term.
     """
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
-    known = places.groupBy("value").agg(F.count_distinct("text_hash").alias("n_value"), F.count_distinct("around").alias("n_around")).where(
-        F.col("n_around") >= contexts).select("value", "n_value")
-    pairs = (places.join(known, "value").select("value", "n_value", "text_hash", "around", F.explode(_terms(F.col("around"))).alias("term"))
-             .groupBy("value", "n_value", "term").agg(F.count_distinct("text_hash").alias("n_both"), F.count_distinct("around").alias("n_around"))
+    known = places.select("value", "around").distinct().groupBy("value").count().where(F.col("count") >= contexts)
+    held = places.join(known, "value", "left_semi").groupBy("text_hash", "value").agg(F.collect_set("around").alias("arounds"))
+    # A text counts once for a pair, with the first of the identifier's surroundings in it.
+    pairs = (held.join(texts, "text_hash")
+             .select("value", "arounds", F.explode(_terms(F.replace("text", "value", F.lit(" ")))).alias("term"))
+             .select("value", "term", F.posexplode("arounds").alias("place", "around"))
+             .groupBy("value", "term", "around").agg(F.count_if(F.col("place") == 0).alias("n"))
+             .groupBy("value", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_around"))
              .where(F.col("n_around") >= contexts))
+    values = held.groupBy("value").agg(F.count("*").alias("n_value"))
     spread = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    size = texts.agg(F.count("*").alias("n"))
+    size = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash")).distinct().agg(F.count("*").alias("n"))
     content = F.log(F.col("n") / F.col("n_value"))
     shared = F.log(F.col("n") * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    scored = pairs.join(spread, "term").join(F.broadcast(size)).withColumn(
+    scored = pairs.join(values, "value").join(spread, "term").join(F.broadcast(size)).withColumn(
         "disclosure", F.when(content > 0, F.least(F.lit(1.0), shared / content)))
     return scored.where(F.col("disclosure") >= threshold).select("value", "term", "disclosure")
 
