@@ -6,12 +6,14 @@ unless stated; long outputs (ids, texts, spans) are given as digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe, language_model, lines, packing, privacy, search, secrets, simhash, toxicity
+from tickwise.llm import (
+    bpe, collocations, language_model, lines, packing, privacy, search, secrets, sharding, simhash, toxicity, vector_codes)
 from tickwise.llm.batches import documents
 
 
@@ -100,3 +102,34 @@ def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", *[F.size(_kinds(F.col("found"), k)).cast("long").alias(f"n_{k}") for k in secrets.BASE_KINDS],
         F.sha2(_listed(_kinds(F.col("found"), *secrets.BASE_KINDS)).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"))
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Put every document into one of 16 shards by its id, and say where it
+    would stand with one shard more."""
+    rows = documents(spark, tables).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.rendezvous_shard(F.col("doc_id"), [1] * 16).alias("shard"),
+        sharding.rendezvous_shard(F.col("doc_id"), [1] * 17).alias("grown_shard"))
+    return sharding.with_slots(rows).select(
+        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Code every embedding in four bytes, with its error and that of all
+    vectors of its label."""
+    vectors = spark.read.parquet(f"{tables.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(vectors, parts=4, entries=256, rounds=4)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2000 strongest collocations of two or three words. A row
+    per phrase."""
+    found = collocations.collocations(documents(spark, tables), depth=3, least=10, top=2000, inside=50)
+    return found.withColumnRenamed("total", "n").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
