@@ -83,7 +83,9 @@ def _grouped(weights: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray,
 
 def _suffixes(depth: int, first: np.ndarray, spread: np.ndarray):
     """The leaves of each chunk's words: distinct suffixes, cut off at
-    ``depth`` words and at the end of their piece, with their number."""
+    ``depth`` words and at the end of their piece, with their number. A leaf is
+    text: its first word, the language in hexadecimal and the other words (empty
+    after the end), each followed by a space."""
 
     def run(batches):
         for lang, words, codes in _words(batches):
@@ -100,13 +102,15 @@ def _suffixes(depth: int, first: np.ndarray, spread: np.ndarray):
             hashes = _hashes(words)
             bucket = (hashes[path[0]] % np.uint64(BUCKETS)).astype(np.int64)
             rest = functools.reduce(lambda h, p: h * np.uint64(0x9E3779B97F4A7C15) + hashes[p], path[1:], np.uint64(0) * hashes[path[0]])
-            part = spread[bucket]
-            table = pa.array(words, pa.binary()).cast(pa.string())
-            columns = {
-                "grp": pa.array(first[bucket] + ((rest >> np.uint64(11)) % part.astype(np.uint64)).astype(np.int64), pa.int32()),
-                "whole": pa.array(part == 1), "lang": pa.array([lang]).take(pa.array(np.zeros(len(at), np.int64))),
-                **{f"w{d}": table.take(pa.array(p)) for d, p in enumerate(path)}, "n": pa.array(counts, pa.int64())}
-            yield pa.RecordBatch.from_pydict(columns)
+            part = spread[bucket].astype(np.uint64)
+            # Words end in a space, so the leaves below a node sort next to each other.
+            word = pa.array([w + b" " for w in words], pa.binary())
+            label = pa.scalar(f"{lang.encode().hex()} ".encode(), pa.binary())
+            columns = [word.take(pa.array(p)) for p in path]
+            leaves = pc.binary_join_element_wise(columns[0], label, *columns[1:], b"").cast(pa.string(), safe=False)
+            yield pa.RecordBatch.from_pydict({
+                "grp": pa.array(first[bucket] + ((rest >> np.uint64(11)) % part).astype(np.int64), pa.int32()),
+                "whole": pa.array(part == 1), "leaf": leaves, "n": pa.array(counts, pa.int64())})
 
     return run
 
@@ -122,12 +126,13 @@ def _nodes(depth: int, least: int):
             if not batch.num_rows:
                 continue
             counts, whole = batch.column("n").to_numpy(), batch.column("whole").to_numpy(zero_copy_only=False)
+            parts = pc.split_pattern(batch.column("leaf"), " ").flatten()
+            word, lang, *others = [parts.take(pa.array(np.arange(i, len(parts), depth + 2))) for i in range(depth + 1)]
             new = np.zeros(batch.num_rows, bool)
             new[0] = True
-            new[1:] |= pc.not_equal(batch.column("lang")[1:], batch.column("lang")[:-1]).to_numpy(zero_copy_only=False)
+            new[1:] |= pc.not_equal(lang[1:], lang[:-1]).to_numpy(zero_copy_only=False)
             phrase = None
-            for d in range(depth):
-                word = batch.column(f"w{d}")
+            for d, word in enumerate([word, *others]):
                 new[1:] |= pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)
                 phrase = word if phrase is None else pc.binary_join_element_wise(phrase, word, " ")
                 starts = np.flatnonzero(new)
@@ -139,7 +144,7 @@ def _nodes(depth: int, least: int):
                 keep &= pc.not_equal(word, "").to_numpy(zero_copy_only=False)[starts]
                 at = pa.array(starts[keep])
                 yield pa.RecordBatch.from_pydict({
-                    "lang": batch.column("lang").take(at), "phrase": phrase.take(at),
+                    "lang": lang.take(at), "phrase": phrase.take(at),
                     "words": pa.array(np.full(len(at), d + 1), pa.int32()), "n": pa.array(totals[keep], pa.int64())})
 
     return run
@@ -163,13 +168,11 @@ def phrase_counts(docs: DataFrame, depth: int = 3, least: int = 10, budget: int
     for r in weights.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         by_bucket[r.bucket] = r.n
     first, spread, groups = _grouped(by_bucket, budget)
-    path = [f"w{d}" for d in range(depth)]
-    leaves = texts.mapInArrow(_suffixes(depth, first, spread),
-                              f"grp int, whole boolean, lang string, {', '.join(f'{w} string' for w in path)}, n long")
-    # The first word leads the order: a sort compares its first bytes fastest.
-    trees = leaves.repartitionById(groups, "grp").sortWithinPartitions("w0", "lang", *path[1:])
+    leaves = texts.mapInArrow(_suffixes(depth, first, spread), "grp int, whole boolean, leaf string, n long")
+    trees = leaves.repartitionById(groups, "grp").sortWithinPartitions("leaf")
     nodes = trees.mapInArrow(_nodes(depth, least), "lang string, phrase string, words int, n long")
-    counted = nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counted = nodes.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least).withColumn(
+        "lang", F.decode(F.unhex("lang"), "UTF-8"))
     return counted, weights.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
