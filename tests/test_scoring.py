@@ -24,13 +24,13 @@ def python_forecast(nodes, symbol, feats):
     total = 0.0
     for tree_id in sorted(trees):
         node, steps = trees[tree_id].get(0), 0
-        while node is not None and node["feature"] is not None and steps <= len(trees[tree_id]):
+        while node is not None and node["leaf_value"] is None and steps <= len(trees[tree_id]):
             if node["feature"] not in feats or node["threshold"] is None or None in (node["left_id"], node["right_id"]):
                 return None
             x = np.float32(feats[node["feature"]])
             node = trees[tree_id].get(node["left_id"] if x < np.float32(node["threshold"]) else node["right_id"])
             steps += 1
-        if node is None or node["feature"] is not None or node["leaf_value"] is None:
+        if node is None or node["leaf_value"] is None:
             return None
         total += node["leaf_value"]
     return total
@@ -60,7 +60,7 @@ def test_fixture_models(spark):
         ("click", 1, 3, None, None, None, None, 4 / 512),
         ("click", 1, 4, None, None, None, None, 8 / 512),
         ("click", 2, 0, "roc_5", 0.0, 1, 2, None),
-        ("click", 2, 1, None, None, None, None, 1 / 512),
+        ("click", 2, 1, "roc_5", 1.0, 1, 2, 1 / 512),  # a value makes a leaf
         ("click", 2, 2, None, None, None, None, 0.0),
     ]
     nodes = spark.createDataFrame(rows, TREE_NODES)
