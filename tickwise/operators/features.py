@@ -71,8 +71,19 @@ def _number_series(candidates: DataFrame) -> DataFrame:
         day.withColumn("_prev_key", F.lag("interval_start").over(pick))
         .where(F.col("_prev_key").isNull() | (F.col("_prev_key") != F.col("interval_start")))
         .drop("_prev_key")
-        .withColumn("_rn", F.row_number().over(by_day.orderBy("interval_start")))
     )
+    return _number_days(winners)
+
+
+def number_rows(series: DataFrame) -> DataFrame:
+    """Number each symbol's rows 1..n by interval_start (column ``_pos``).
+    ``series`` has one row per key."""
+    return _number_days(series.withColumn("_day", epoch_day(F.col("interval_start"))))
+
+
+def _number_days(series: DataFrame) -> DataFrame:
+    """``number_rows`` for a series that already has its UTC day (``_day``)."""
+    winners = series.withColumn("_rn", F.row_number().over(Window.partitionBy("symbol", "_day").orderBy("interval_start")))
     per_day = winners.groupBy("symbol", "_day").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select(
@@ -156,6 +167,19 @@ def feature_table(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
     return out.drop(*helpers)
 
 
+def features_at(numbered: DataFrame, keys: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, block_rows: int = 1024) -> DataFrame:
+    """The features of some rows of a series (``number_rows``), the same as
+    over the whole series. Only the blocks of rows that hold a key, and the
+    ones before them, are windowed."""
+    block = F.floor((F.col("_pos") - 1) / F.lit(block_rows)).cast("long")
+    placed = numbered.withColumn("_near", block)
+    holding = placed.join(keys, ["symbol", "interval_start"], "left_semi")
+    needed = holding.select("symbol", F.explode(F.array(F.col("_near"), F.col("_near") - 1)).alias("_near")).distinct()
+    near = placed.join(needed, ["symbol", "_near"], "left_semi").drop("_near")
+    out = _with_features(_blocked(near, block_rows, spec.halo), spec).where(~F.col("_halo"))
+    return out.drop(*[c for c in out.columns if c.startswith("_")]).join(keys, ["symbol", "interval_start"], "left_semi")
+
+
 def series_tail(candidates: DataFrame, spec: FeatureSpec = DEFAULT_SPEC,
                 keys_unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """The candidates of each symbol's newest UTC days that hold its last
