@@ -133,17 +133,14 @@ def test_text_frames_and_result_time_round_trip(spark, tmp_path):
 
 def test_collector_publishes_ordered_keyed_records(spark, tmp_path):
     from tickwise.operators import candles as C
-    from tickwise.schemas import CANDLE_TOPIC
+    from tickwise.sources.topic import published_records
 
     tables = frames_table(spark, tmp_path)
     result = feed.run_collector(spark, tables, str(tmp_path / "out"), run_id="r1")
     assert result == {"published": 3, "late_trades": 1}
-    landed = spark.read.parquet(str(tmp_path / "out" / "topic"))
+    landed = published_records(spark, str(tmp_path / "out" / "topic"))
     assert {bytes(r.key).decode() for r in landed.collect()} == {"AAA", "BBB"}
-    as_topic = landed.select("key", "value", F.lit("t").alias("topic"), F.lit(0).alias("partition"),
-                             F.monotonically_increasing_id().alias("offset"), "timestamp",
-                             F.lit(0).alias("timestampType")).select(*CANDLE_TOPIC.fieldNames())
-    decoded = C.accepted_records(C.decode_candle_topic(as_topic)).collect()
+    decoded = C.accepted_records(C.decode_candle_topic(landed)).collect()
     assert all(r.emit_time is not None and r.source == "tradefeed-ws" for r in decoded)
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert [(r.frame_offset, r.reason) for r in quarantined] == [(4, "unparseable")]

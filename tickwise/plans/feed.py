@@ -11,7 +11,7 @@ from tickwise.operators import feed as FD
 from tickwise.sources.sinks import overwrite_partitions
 from tickwise.session import materialize as materialize_df
 from tickwise.sources.tables import read_table
-from tickwise.sources.topic import publish_records
+from tickwise.sources.topic import publish_records, published_records
 
 FEED_SOURCE = "tradefeed-ws"
 
@@ -106,21 +106,19 @@ def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_collector(spark: SparkSession, tables_dir: str, output_dir: str, run_id: str,
-                  products: list[str] | None = None, bootstrap_servers: str | None = None,
-                  topic: str | None = None) -> dict:
+                  products: list[str] | None = None, **options) -> dict:
     """The collector as a batch job with its side effects:
 
-    * publish every closed candle as a topic record keyed by symbol, value as
-      JSON stamped with its emit time, oldest minute first per symbol (to a
-      broker when one is given, else to ``output_dir/topic``);
+    * publish every closed candle once as a topic record keyed by symbol, value
+      as JSON stamped with its emit time, to ``output_dir/topic`` or a broker
+      (``options``: see ``publish_records``);
     * quarantine unparseable frames and rejected trades under ``run_id``;
     * return how many candles were published and how many trades were late.
     """
     out = output_dir.rstrip("/")
-    view = FeedView(spark, tables_dir)
+    view = FeedView(spark, tables_dir, materialize=True)
     records = C.candle_records(closed_feed_candles(view, products), FEED_SOURCE)
-    encoded = C.encode_candle_records(records)
-    publish_records(encoded, bootstrap_servers=bootstrap_servers, topic=topic, landed_path=f"{out}/topic")
+    publish_records(C.encode_candle_records(records), f"{out}/topic", run_id, **options)
     bad_frames = view.frames.where(F.col("channel").isNull()).select(
         "frame_offset", F.lit(None).cast("int").alias("event_pos"), F.lit(None).cast("int").alias("trade_pos"),
         F.lit("unparseable").alias("reason"))
@@ -129,7 +127,7 @@ def run_collector(spark: SparkSession, tables_dir: str, output_dir: str, run_id:
     overwrite_partitions(bad_frames.unionByName(bad_trades).withColumn("run_id", F.lit(run_id)),
                          f"{out}/quarantine", ["run_id"])
     late = FD.flag_late(view.accepted, view.clocks).where(F.col("late")).count()
-    published = spark.read.parquet(f"{out}/topic").count() if not bootstrap_servers else None
+    published = None if options.get("bootstrap_servers") else published_records(spark, f"{out}/topic", run_id).count()
     return {"published": published, "late_trades": late}
 
 

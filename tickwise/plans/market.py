@@ -10,10 +10,10 @@ from tickwise.operators import candles as C
 from tickwise.operators.features import complete_features, feature_table, series_tail
 from tickwise.operators.scoring import FORECAST, score_tree_models
 from tickwise.schemas import FEATURE_COLUMNS, TRADES
-from tickwise.session import materialize
+from tickwise.session import job_folder, materialize
 from tickwise.sources.sinks import SnapshotStore, overwrite_partitions
 from tickwise.sources.tables import read_table
-from tickwise.sources.topic import publish_records
+from tickwise.sources.topic import DEFAULT_TOPIC, publish_records, published_records
 
 # Symbols kept by select_product_trades when no list is given.
 DEFAULT_PRODUCT_LIST = "QZR-USD, VLM-EUR"
@@ -306,9 +306,24 @@ def run_candle_validation(spark: SparkSession, tables_dir: str, quarantine_path:
                          quarantine_path, ["run_id"])
 
 
-def publish_archive(spark: SparkSession, tables_dir: str, *, bootstrap_servers: str | None = None,
-                    topic: str | None = None, landed_path: str | None = None) -> None:
-    """Publish archived candles to the candle topic keyed by symbol, oldest
-    minute first within a symbol."""
-    publish_records(C.encode_candle_records(archive(spark, tables_dir)),
-                    bootstrap_servers=bootstrap_servers, topic=topic, landed_path=landed_path)
+def publish_archive(spark: SparkSession, tables_dir: str, folder: str, run_id: str, **options) -> None:
+    """Publish archived candles to the candle topic once under ``run_id``, keyed
+    by symbol (``options``: see ``publish_records``)."""
+    publish_records(C.encode_candle_records(archive(spark, tables_dir)), folder, run_id, **options)
+
+
+def run_reseed(spark: SparkSession, tables_dir: str, folder: str, run_id: str, **options) -> None:
+    """Publish every candle of the merged series once under ``run_id``, so that
+    the live job can start from an empty topic."""
+    series = upsert_candles(spark, tables_dir)
+    numbers = {c: F.when(F.abs(F.col(c)) < float("inf"), F.col(c)) for c in C.VALUE_COLUMNS}
+    publish_records(C.encode_candle_records(series.withColumns(numbers)), folder, run_id, **options)
+
+
+def reseed_candle_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, partitions: int = 1) -> DataFrame:
+    """Rebuild a lost candle topic from all stored candles and read it back."""
+    folder = job_folder(spark, "reseed_candle_topic")
+    run_reseed(spark, tables_dir, folder, "reseed", topic=topic, partitions=partitions)
+    candle = F.from_json(F.col("value").cast("string"), "symbol string, interval_start long")
+    return published_records(spark, folder).withColumns({
+        "symbol": candle.getField("symbol"), "interval_start": candle.getField("interval_start")})
