@@ -16,10 +16,10 @@ def test_backfill_rerun_replaces_its_rows(spark, small, tmp_path):
     now = dt.datetime(2026, 3, 20)
     first = backfill.run_backfill(spark, small, out, run_id="r1", batch_id=7, now=now)
     second = backfill.run_backfill(spark, small, out, run_id="r1", batch_id=7, now=now)
-    stored = spark.read.parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions.parquet")
     assert first == second
     assert stored.count() == first["message_count"] == market.upsert_candles(spark, small).count()
-    assert spark.read.parquet(f"{out}/batch_log").count() == 1
+    assert spark.read.parquet(f"{out}/batch_log.parquet").count() == 1
     history = spark.read.parquet(f"{out}/history/v000002")
     assert history.groupBy("symbol").count().agg(F.max("count")).first()[0] <= 180
 
@@ -49,7 +49,7 @@ def test_stored_predictions_have_the_declared_form_in_any_time_zone(spark, small
     finally:
         monkeypatch.undo()
         time.tzset()
-    stored = spark.read.schema(PREDICTIONS).parquet(f"{tmp_path}/predictions")
+    stored = spark.read.schema(PREDICTIONS).parquet(f"{tmp_path}/predictions.parquet")
     assert [r[0] for r in stored.select("prediction_timestamp").distinct().collect()] == ["2026-03-20 12:00:00.000000"]
     times = stored.select(F.unix_micros(parse_result_time("market_timestamp")).alias("m"), "latency_seconds").where("m is not null")
     row = times.first()

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.risk import risk_band
 from tickwise.functions.times import format_result_time, parse_iso_time, seconds_between
 from tickwise.operators import candles as C
 from tickwise.operators.features import feature_table
+from tickwise.operators.metrics import run_metrics_from_batch_log, write_run_metrics
 from tickwise.operators.reports import stored_forecasts
 from tickwise.operators.scoring import FORECAST, load_tree_ensembles, score_tree_models, score_with_models
 from tickwise.plans.market import archive, archive_features, topic_decoded
 from tickwise.plans.results import predictions as stored_predictions
+from tickwise.schemas import BATCH_LOG, TABLE_SCHEMAS
 from tickwise.session import materialize
 from tickwise.sources.sinks import SnapshotStore, overwrite_partitions
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, table_path
 
 HORIZON_ROWS = 60
 
@@ -28,6 +30,11 @@ def decoded_topic_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(C.accepted_records(topic_decoded(spark, tables_dir)))
 
 
+def stored_results(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A result table of ``folder``, with its declared columns."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
 def scored_series(spark: SparkSession, tables_dir: str, keep_position: bool = False) -> DataFrame:
     """Archive merged with the topic, features and tree forecasts per key."""
     cands = C.versions(archive(spark, tables_dir), decoded_topic_once(spark, tables_dir))
@@ -72,39 +79,52 @@ def candle_backfill_predictions(spark: SparkSession, tables_dir: str, now: dt.da
     return prediction_rows(scored_series(spark, tables_dir), _now(now))
 
 
-def run_backfill(spark: SparkSession, tables_dir: str, output_dir: str, run_id: str, batch_id: int = 0,
-                 now: dt.datetime | None = None, retained: int = C.DEFAULT_RETAINED) -> dict:
-    """Execute the backfill with its side effects under ``output_dir``:
+def store_scored_candles(candidates: DataFrame, tree_nodes: DataFrame, output_dir: str, run_id: str, batch_id: int = 0,
+                         now: dt.datetime | None = None, retained: int = C.DEFAULT_RETAINED) -> dict:
+    """Score the series of ``candidates`` (see ``candles.versions``) as one batch
+    and store what the live job would, under names that the reports read:
 
-    * ``predictions``: rows under (run_id, batch_id), replaced on rerun;
+    * ``predictions.parquet``: rows under (run_id, batch_id), replaced on rerun;
     * ``history``: a new snapshot of the newest ``retained`` candles per symbol;
-    * ``quarantine``: unusable topic records with a reason;
-    * ``batch_log``: one row with counts and processing time, replaced on rerun.
+    * ``batch_log.parquet`` and ``run_metrics.parquet``: one row each, replaced on rerun.
+
+    Returns how many rows and forecasts were written, counted by the write itself.
     """
-    started = dt.datetime.now(dt.timezone.utc)
-    out = output_dir.rstrip("/")
-    decoded = topic_decoded(spark, tables_dir).persist()
-    rows = stored_form(prediction_rows(scored_series(spark, tables_dir), _now(now))).withColumns(
-        {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("long")})
-    overwrite_partitions(rows, f"{out}/predictions", ["run_id", "batch_id"])
-    stored = spark.read.parquet(f"{out}/predictions").where(
-        (F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
-    counts = stored.agg(F.count(F.lit(1)).alias("message_count"),
-                        F.count(FORECAST).alias("prediction_count")).first()
-    merged = C.latest_versions(C.versions(archive(spark, tables_dir), C.accepted_records(decoded)))
+    spark, out, started = candidates.sparkSession, output_dir.rstrip("/"), dt.datetime.now(dt.timezone.utc)
+    batch = {"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("long")}
+    rows = stored_form(prediction_rows(score_tree_models(feature_table(candidates), tree_nodes), _now(now)))
+    written = Observation()
+    overwrite_partitions(
+        rows.withColumns(batch).observe(written, F.count(F.lit(1)).alias("message_count"), F.count(FORECAST).alias("prediction_count")),
+        table_path(out, "predictions"), list(batch))
+    merged = C.latest_versions(candidates)
     SnapshotStore(spark, f"{out}/history").write(C.retain_recent(merged, retained).select(*C.CANDLE_COLUMNS))
+    ended, counts = dt.datetime.now(dt.timezone.utc), written.get
+    elapsed_ms = (ended - started).total_seconds() * 1000.0
+    log = spark.createDataFrame([(run_id, batch_id, ended, elapsed_ms / 1000.0, counts["message_count"],
+                                  counts["prediction_count"], elapsed_ms)], BATCH_LOG)
+    overwrite_partitions(log, table_path(out, "batch_log"), list(batch))
+    mine = (F.col("run_id") == run_id) & (F.col("batch_id") <= batch_id)
+    metrics = run_metrics_from_batch_log(stored_results(spark, out, "batch_log").where(mine),
+                                         stored_results(spark, out, "predictions").where(mine)).where(F.col("batch_id") == batch_id)
+    write_run_metrics(metrics.withColumn("timestamp", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")),
+                      table_path(out, "run_metrics"))
+    return counts
+
+
+def run_backfill(spark: SparkSession, tables_dir: str, output_dir: str, run_id: str, batch_id: int = 0,
+                 now: dt.datetime | None = None, retained: int = C.DEFAULT_RETAINED) -> dict:
+    """Score every merged candle and store the results under ``output_dir``
+    (see ``store_scored_candles``), with unusable topic records and a reason in
+    ``quarantine``."""
+    decoded = materialize(topic_decoded(spark, tables_dir))
+    counts = store_scored_candles(
+        C.versions(archive(spark, tables_dir), C.accepted_records(decoded)), read_table(spark, tables_dir, "tree_nodes"),
+        output_dir, run_id, batch_id, now, retained)
     overwrite_partitions(
         C.rejected_records(decoded).withColumns({"run_id": F.lit(run_id), "batch_id": F.lit(batch_id).cast("long")}),
-        f"{out}/quarantine", ["run_id", "batch_id"])
-    elapsed_ms = (dt.datetime.now(dt.timezone.utc) - started).total_seconds() * 1000.0
-    log = spark.createDataFrame(
-        [(run_id, batch_id, dt.datetime.now(dt.timezone.utc), elapsed_ms / 1000.0,
-          counts.message_count, counts.prediction_count, elapsed_ms)],
-        "run_id string, batch_id long, timestamp timestamp, runtime_seconds double, message_count long, "
-        "prediction_count long, processing_time_ms double")
-    overwrite_partitions(log, f"{out}/batch_log", ["run_id", "batch_id"])
-    decoded.unpersist()
-    return {"message_count": counts.message_count, "prediction_count": counts.prediction_count}
+        f"{output_dir.rstrip('/')}/quarantine", ["run_id", "batch_id"])
+    return counts
 
 
 def forecast_vs_realized(spark: SparkSession, tables_dir: str) -> DataFrame:
