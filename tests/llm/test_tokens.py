@@ -11,11 +11,12 @@ from tickwise.llm.vocabulary import SPLIT, load_ranks
 TEXTS = ["", " a  b ", "I'll see: it's 1234!", "a\n  b\t\t c", "日本語 ünïcode 🎉", "<|endoftext|>", "x" * 3000, " " * 50, "　a  b"]
 
 
-def test_perfect_hash_finds_all_keys_and_no_others():
-    values = {str(i).encode(): i for i in range(5000)}
+@pytest.mark.parametrize("size", [*range(20), 100, 4096, 5000, 6000, 30_000])
+def test_perfect_hash_finds_all_keys_and_no_others(size):
+    values = {str(i).encode(): i for i in range(size)}
     table = bpe.PerfectHash(values)
     assert all(table.get(k) == v for k, v in values.items())
-    assert table.get(b"5000") is None and bpe.PerfectHash({}).get(b"a") is None
+    assert table.get(str(size).encode()) is None and table.get(b"a") is None
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokenizers, odd_docs, small):

@@ -65,7 +65,8 @@ class PerfectHash:
         self.values = [values[key] for key in self.keys]
 
     def _slot(self, h: int, move: int) -> int:
-        return ((h >> 32) + move * (h & 0x3FFFFFFF | 1)) % self.size
+        # Mixing both anew for each displacement reaches every slot sooner or later.
+        return ((h ^ move * 0x9E3779B97F4A7C15) * 0xD6E8FEB86659FD93 >> 40 & 0xFFFFFFFF) % self.size
 
     def get(self, key: bytes) -> int | None:
         import xxhash
@@ -90,8 +91,8 @@ class BytePairEncoder:
         # Every merge starts from bytes: a table answers for those faster.
         self.first = [[self.ranks.get(bytes([a, b]), NEVER) for b in range(256)] for a in range(256)]
         self.split = regex.compile(SPLIT).findall
-        self.merged = functools.lru_cache(maxsize=1 << 18)(self._merge)
-        self.encode = CachedEncoder(self._encode)
+        self.merged = functools.lru_cache(maxsize=1 << 16)(self._merge)
+        self.encode = CachedEncoder(self._encode, limit=1 << 18)
 
     def _merge(self, word: bytes) -> bytes:
         """Packed ids of a pre-token that is no token itself. ``rank[i]`` is the
