@@ -17,10 +17,10 @@ def split_table(spark, source_dir, name, target, parts, order):
     import pyarrow.parquet as pq
 
     table = pq.read_table(f"{source_dir}/{name}.parquet").sort_by(order)
-    target.mkdir(parents=True, exist_ok=True)
+    (target / f"{name}.parquet").mkdir(parents=True)
     size = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * size, size), f"{target}/{name}-{i + 1:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), f"{target}/{name}.parquet/{i + 1:03d}.parquet")
     return str(target)
 
 
@@ -43,11 +43,11 @@ def assert_same_rows(got, want, key):
 def test_trade_candle_stream_equals_batch(spark, small, tmp_path):
     landed = split_table(spark, small, "trades", tmp_path / "in", 4, "seq")
     folder = str(tmp_path / "job")
-    got = SC.stream_trade_candles_job(spark, landed, folder, 0, max_files_per_trigger=1, table="trades-")
+    got = SC.stream_trade_candles_job(spark, landed, folder, 0, max_files_per_trigger=1)
     batch = market.trade_candles(spark, small)
     horizon = spark.read.parquet(f"{small}/trades.parquet").agg(F.max(F.unix_seconds("trade_time"))).first()[0]
     assert_same_rows(got, batch.where(F.col("interval_start") + 60 <= horizon), ["symbol", "interval_start"])
-    again = SC.stream_trade_candles_job(spark, landed, folder, 0, max_files_per_trigger=1, table="trades-")
+    again = SC.stream_trade_candles_job(spark, landed, folder, 0, max_files_per_trigger=1)
     assert again.count() == got.count()
     late = spark.read.parquet(f"{folder}/late_counts").agg(F.sum("late_trades")).first()[0]
     assert late is not None
@@ -55,8 +55,7 @@ def test_trade_candle_stream_equals_batch(spark, small, tmp_path):
 
 def test_feed_candle_stream_equals_batch(spark, small, tmp_path):
     landed = split_table(spark, small, "feed_frames", tmp_path / "in", 3, "frame_offset")
-    got = SC.stream_feed_candles_job(spark, landed, str(tmp_path / "job"), max_files_per_trigger=1,
-                                     table="feed_frames-")
+    got = SC.stream_feed_candles_job(spark, landed, str(tmp_path / "job"), max_files_per_trigger=1)
     assert_same_rows(got, feed.feed_to_candle_topic(spark, small), ["symbol", "interval_start"])
 
 

@@ -24,7 +24,7 @@ from tickwise.session import ensure_utc, job_folder
 from tickwise.sources.sinks import overwrite_partitions
 from tickwise.sources.tables import read_or_empty
 from tickwise.sources.topic import read_landed_stream
-from tickwise.streaming.state import BatchState, DayVersionedState
+from tickwise.streaming.state import BatchState, DayVersionedState, SeenRanges
 
 KEY = ["symbol", "interval_start"]
 
@@ -87,7 +87,7 @@ class IncrementalCandles:
         # Days whose minutes this batch's clock closes for the first time.
         closing_days = set()
         if clock is not None:
-            stored = self.state.days()
+            stored = self.state.days(batch_id)
             first = (prev_clock - 60) // 86400 if prev_clock is not None else min(stored + [clock // 86400])
             closing_days = {d for d in stored if first <= d <= (clock - 60) // 86400}
         previous = self.state.read_before(batch_id, days=touched_days | closing_days)
@@ -147,7 +147,7 @@ def stream_trade_candles_job(spark: SparkSession, trades_dir: str, folder: str,
     if delay_seconds < 0:
         raise ValueError("delay must be at least 0 seconds")
     ensure_utc(spark)
-    stream = read_landed_stream(spark, trades_dir, table, TRADES, max_files_per_trigger).dropDuplicates(["seq"])
+    stream = read_landed_stream(spark, trades_dir, table, TRADES, max_files_per_trigger)
 
     def extract(batch: DataFrame, batch_id: int) -> Extracted:
         used = batch.where(F.col("symbol").isNotNull() & F.col("trade_time").isNotNull()
@@ -159,7 +159,7 @@ def stream_trade_candles_job(spark: SparkSession, trades_dir: str, folder: str,
         return emit.select(*KEY, *VALUE_COLUMNS, "trade_count")
 
     handler = IncrementalCandles(spark, folder, extract, ("trade_time", "seq"), finish)
-    run_foreach_batch(stream, handler, f"{folder}/checkpoint")
+    run_foreach_batch(stream, SeenRanges(spark, f"{folder}/seen", "seq").once(handler), f"{folder}/checkpoint")
     return newest_published(spark, folder, [*KEY, *VALUE_COLUMNS, "trade_count"])
 
 
@@ -177,8 +177,7 @@ FEED_SOURCE = "tradefeed-ws"
 def stream_feed_candles_job(spark: SparkSession, frames_dir: str, folder: str, products: list[str] | None = None,
                             max_files_per_trigger: int | None = None, table: str = "feed_frames") -> DataFrame:
     ensure_utc(spark)
-    stream = read_landed_stream(spark, frames_dir, table, FEED_FRAMES, max_files_per_trigger).dropDuplicates(
-        ["frame_offset"])
+    stream = read_landed_stream(spark, frames_dir, table, FEED_FRAMES, max_files_per_trigger)
 
     def extract(batch: DataFrame, batch_id: int) -> Extracted:
         frames = FD.classify_frames(batch)
@@ -204,7 +203,7 @@ def stream_feed_candles_job(spark: SparkSession, frames_dir: str, folder: str, p
                              f"{folder}/topic", ["batch_id"])
 
     handler = IncrementalCandles(spark, folder, extract, FD.TRADE_ORDER, finish, publish)
-    run_foreach_batch(stream, handler, f"{folder}/checkpoint")
+    run_foreach_batch(stream, SeenRanges(spark, f"{folder}/seen", "frame_offset").once(handler), f"{folder}/checkpoint")
     return newest_published(spark, folder, [*KEY, *VALUE_COLUMNS, "source", "granularity"])
 
 

@@ -15,7 +15,7 @@ from tickwise.sources.sinks import overwrite_partitions
 from tickwise.sources.tables import read_table
 from tickwise.sources.topic import read_landed_stream, read_topic_stream
 from tickwise.streaming.candles import run_foreach_batch, write_quarantine
-from tickwise.streaming.state import DayVersionedState
+from tickwise.streaming.state import LATEST, DayVersionedState, SeenRanges
 
 
 class CandleUpsert:
@@ -60,7 +60,7 @@ class CandleUpsert:
 
     def current(self) -> DataFrame:
         self._seed()
-        return self.table.read_before(2 ** 62).select(*CANDLE_COLUMNS)
+        return self.table.read_before(LATEST).select(*CANDLE_COLUMNS)
 
 
 def stream_upsert_candles_job(spark: SparkSession, tables_dir: str, folder: str,
@@ -85,12 +85,10 @@ def stream_decode_feed_trades_job(spark: SparkSession, tables_dir: str, folder:
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode feed frames as a stream into an append-only trades table.
 
-    Stored copies and redelivered offsets are dropped by the stream's own
-    de-duplication state on frame_offset; each batch's rows are written under
+    Stored copies of a frame are dropped by the ranges of offsets seen; each batch's rows are written under
     its batch id, so a replayed batch replaces rather than repeats them."""
     ensure_utc(spark)
-    stream = read_landed_stream(spark, tables_dir, "feed_frames", FEED_FRAMES, max_files_per_trigger).dropDuplicates(
-        ["frame_offset"])
+    stream = read_landed_stream(spark, tables_dir, "feed_frames", FEED_FRAMES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         frames = FD.classify_frames(batch)
@@ -101,7 +99,7 @@ def stream_decode_feed_trades_job(spark: SparkSession, tables_dir: str, folder:
             f"{folder}/trades", ["batch_id"])
         elements.unpersist()
 
-    run_foreach_batch(stream, handle, f"{folder}/checkpoint")
+    run_foreach_batch(stream, SeenRanges(spark, f"{folder}/seen", "frame_offset").once(handle), f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/trades").select(*FD.TRADE_COLUMNS)
 
 
