@@ -36,14 +36,16 @@ def python_forecast(nodes, symbol, feats):
     return total
 
 
+@pytest.mark.parametrize("max_nodes", [0, 5_000_000])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_ensembles_agree_with_a_plain_walk(spark, request, which):
+def test_ensembles_agree_with_a_plain_walk(spark, request, which, max_nodes):
     tables = request.getfixturevalue(which)
     feats = market.archive_features(spark, tables).persist()
     nodes_df = spark.read.parquet(f"{tables}/tree_nodes.parquet")
     nodes = [r.asDict() for r in nodes_df.collect()]
-    scored = {(r.symbol, r.interval_start): r.predicted_volatility_60min
-              for r in TreeModelScorer(nodes_df)(feats).collect()}
+    table = TreeModelScorer(nodes_df, max_nodes=max_nodes)(feats)
+    assert table.columns == [*feats.columns, "predicted_volatility_60min"]
+    scored = {(r.symbol, r.interval_start): r.predicted_volatility_60min for r in table.collect()}
     for r in feats.collect():
         want = python_forecast(nodes, r.symbol, {c: r[c] for c in FEATURE_COLUMNS})
         got = scored[(r.symbol, r.interval_start)]
