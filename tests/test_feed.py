@@ -144,3 +144,25 @@ def test_collector_publishes_ordered_keyed_records(spark, tmp_path):
     assert all(r.emit_time is not None and r.source == "tradefeed-ws" for r in decoded)
     quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert [(r.frame_offset, r.reason) for r in quarantined] == [(4, "unparseable")]
+
+
+def test_incomplete_candles_equal_a_plain_walk_over_arrivals(spark, odd, small):
+    for tables in (odd, small):
+        frames = spark.read.parquet(f"{tables}/feed_frames.parquet")
+        times = sorted({r[0] for r in frames.select(F.unix_micros("received_at")).collect()})
+        bars = {(r.symbol, r.interval_start): r for r in feed.feed_to_candle_topic(spark, tables).collect()}
+        counts = {}
+        for r in feed.decode_feed_frames(spark, tables).select("symbol", F.unix_seconds("trade_time").alias("t")).collect():
+            counts[r.symbol, r.t // 60 * 60] = counts.get((r.symbol, r.t // 60 * 60), 0) + 1
+        for silence in (30, 60):
+            gaps = [(a, b) for a, b in zip([-10**18, *times], [*times, 10**18]) if b - a > silence * 10**6]
+            want = {}
+            for (symbol, minute), bar in bars.items():
+                lo, hi = minute * 10**6, (minute + 60) * 10**6
+                silent = sum(max(0, min(b, hi) - max(a, lo)) for a, b in gaps)
+                if silent:
+                    want[symbol, minute] = (silent / 1e6, counts[symbol, minute], bar.volume)
+            found = feed.incomplete_feed_candles(spark, tables, silence).collect()
+            assert {(r.symbol, r.interval_start): (r.silent_seconds, r.trade_count) for r in found} == {
+                k: v[:2] for k, v in want.items()}
+            assert all(r.volume == pytest.approx(want[r.symbol, r.interval_start][2]) for r in found)

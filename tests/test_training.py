@@ -1,5 +1,6 @@
 """Trained models: node rows that score as they were fitted, holdouts, errors."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -123,3 +124,34 @@ def test_backtest_equals_a_plain_count(spark, request, which):
         assert r.rmse == pytest.approx(math.sqrt(((f - real) ** 2).mean()))
         assert r.naive_rmse == pytest.approx(math.sqrt(((naive - real) ** 2).mean()))
         assert r.band_hits == sum(np.digitize(a, [0.01, 0.02], right=True) == np.digitize(b, [0.01, 0.02], right=True) for a, b in zip(f, real))
+
+
+def test_unmodelled_symbols_share_one_model(spark, odd, data_root, tmp_path):
+    tables, noon = f"{data_root}/sf0.01", dt.datetime(2026, 3, 12, 12, tzinfo=dt.timezone.utc)
+    series = models.labelled_series(spark, tables).persist()
+    unmodelled = series.select("symbol").distinct().collect()[0].symbol
+    # The landed tables, but without this symbol's model.
+    for name in ("candles", "candle_topic", "tree_nodes"):
+        rows = spark.read.parquet(f"{tables}/{name}.parquet")
+        (rows.where(F.col("symbol") != unmodelled) if name == "tree_nodes" else rows).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    for _ in range(2):
+        found = models.run_shared_forecasts(spark, str(tmp_path / "in"), str(tmp_path / "out"), "r1", noon)
+    modelled = {r.symbol for r in spark.read.parquet(str(tmp_path / "in" / "tree_nodes.parquet")).select("symbol").distinct().collect()}
+    rows = [r for r in series.collect()]
+    at = {(r.symbol, r.series_pos): r for r in rows}
+    start = int(noon.timestamp())
+
+    def inputs(r):
+        return [r[c] for c in FEATURE_COLUMNS]
+
+    learn = [r for r in rows if r.target is not None and None not in inputs(r) and at[r.symbol, r.series_pos + 60].interval_start < start]
+    x = np.array([[1.0, *inputs(r)] for r in learn])
+    weights = np.linalg.lstsq(x, np.array([r.target for r in learn]), rcond=None)[0]
+    want = {(r.symbol, r.interval_start): None if None in inputs(r) else float(weights @ [1.0, *inputs(r)])
+            for r in rows if r.interval_start >= start and r.symbol not in modelled}
+    got = {(r.symbol, r.interval_start): r[FORECAST] for r in found.collect()}
+    assert got.keys() == want.keys() and want
+    for key, value in want.items():
+        assert got[key] == (value if value is None else pytest.approx(value, rel=1e-3, abs=1e-6))
+    assert models.run_shared_forecasts(spark, odd, str(tmp_path / "none"), "r1", dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)).where(
+        F.col(FORECAST).isNotNull()).count() == 0  # nothing was known then

@@ -157,3 +157,27 @@ def frame_health(classified: DataFrame, elements: DataFrame, late_flags: DataFra
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
           for c in ("accepted_trades", "rejected_trades", "late_trades")],
     )
+
+
+def silent_times(frames: DataFrame, silence: float, minutes: DataFrame) -> DataFrame:
+    """Times (``start``, ``end`` in microseconds) in which nothing was heard:
+    between neighbouring frames more than ``silence`` seconds apart, and before
+    the first and after the last frame as far as ``minutes`` (``interval_start``)
+    reach. The frames' arrival times are compared in blocks of an hour."""
+    times = frames.select(F.unix_micros("received_at").alias("end"), F.lit(0).alias("_all")).where("end is not null").distinct()
+    heard = running_max_before(times, ["_all"], "end", "end", "start", block_size=3_600_000_000)
+    gaps = heard.where(F.col("end") - F.col("start") > silence * 1e6).select("start", "end")
+    reach = minutes.agg((F.min("interval_start") * 1_000_000).alias("first"), ((F.max("interval_start") + 60) * 1_000_000).alias("last"))
+    span = times.agg(F.min("end").alias("opened"), F.max("end").alias("closed")).crossJoin(reach)  # one row each
+    edges = span.select(F.explode(F.array(F.struct(F.col("first").alias("start"), F.col("opened").alias("end")),
+                                          F.struct(F.col("closed").alias("start"), F.col("last").alias("end")))).alias("e")).select("e.*")
+    return gaps.unionByName(edges.where(F.col("start") < F.col("end")))
+
+
+def seconds_per_minute(times: DataFrame) -> DataFrame:
+    """How many ``seconds`` of each minute (``interval_start``) the disjoint
+    ``times`` (``start``, ``end`` in microseconds) cover."""
+    minute = 60_000_000
+    at = times.withColumn("at", F.explode(F.sequence(F.floor(F.col("start") / minute), F.floor((F.col("end") - 1) / minute))))
+    covered = F.least(F.col("end"), (F.col("at") + 1) * minute) - F.greatest(F.col("start"), F.col("at") * minute)
+    return at.groupBy((F.col("at") * 60).alias("interval_start")).agg((F.sum(covered) / 1e6).alias("seconds"))

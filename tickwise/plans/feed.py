@@ -63,13 +63,13 @@ def rejected_trade_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
         "frame_offset", "event_pos", "trade_pos", "reason")
 
 
-def closed_feed_candles(view: FeedView, products: list[str] | None = None) -> DataFrame:
+def closed_feed_candles(view: FeedView, products: list[str] | None = None, count_column: str | None = None) -> DataFrame:
     """OHLCV per symbol and minute over accepted trades, for minutes strictly
     before the minute of the latest heartbeat clock among all frames."""
     trades = view.accepted
     if products is not None:
         trades = trades.where(F.col("symbol").isin(products)) if products else trades.limit(0)
-    bars = C.ohlcv(trades, 60, order_by=FD.TRADE_ORDER, count_column=None)
+    bars = C.ohlcv(trades, 60, order_by=FD.TRADE_ORDER, count_column=count_column)
     latest_beat = view.clocks.agg(F.max("minute_start")).scalar()
     return bars.where(F.col("interval_start") < latest_beat)
 
@@ -105,6 +105,17 @@ def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.frame_health(view.frames, view.elements, flagged)
 
 
+def incomplete_feed_candles(spark: SparkSession, tables_dir: str, silence: float = 60) -> DataFrame:
+    """Closed candles whose minute the collector did not hear in full: no frame
+    of any kind came for more than ``silence`` seconds, or the minute lies
+    partly before the first frame or after the last."""
+    view = FeedView(spark, tables_dir, materialize=True)
+    bars = materialize_df(closed_feed_candles(view, count_column="trade_count"))
+    gaps = FD.silent_times(view.frames, silence, bars.select("interval_start"))
+    silent = FD.seconds_per_minute(gaps).withColumnRenamed("seconds", "silent_seconds")
+    return bars.join(silent, "interval_start").select("symbol", "interval_start", "silent_seconds", "trade_count", "volume")
+
+
 def run_collector(spark: SparkSession, tables_dir: str, output_dir: str, run_id: str,
                   products: list[str] | None = None, **options) -> dict:
     """The collector as a batch job with its side effects:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from tickwise.plans.backfill import HORIZON_ROWS, decoded_topic_once, scored_ser
 from tickwise.plans.market import archive
 from tickwise.schemas import FEATURE_COLUMNS, TREE_NODES
 from tickwise.session import job_folder, materialize
-from tickwise.sources.sinks import SnapshotStore
+from tickwise.sources.sinks import SnapshotStore, overwrite_partitions
+from tickwise.sources.tables import read_or_empty, read_table
 
 LEAST_EXAMPLES = 100
 
@@ -82,3 +87,49 @@ def backtest_current_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("n"), F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse"),
         F.sqrt(F.avg(naive * naive)).alias("naive_rmse"),
         F.count(F.when(risk_band(F.col(FORECAST)) == risk_band(F.col("realized")), 1)).alias("band_hits"))
+
+
+def fit_shared_model(examples: DataFrame, path: str) -> None:
+    """Fit one linear model of ``target`` on the eight features of all symbols
+    and store it at ``path``."""
+    rows = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="inputs").transform(examples)
+    model = LinearRegression(featuresCol="inputs", labelCol="target", predictionCol=FORECAST).fit(rows)
+    model.write().overwrite().save(path)
+
+
+def score_shared_model(features: DataFrame, path: str) -> DataFrame:
+    """Add the stored shared model's forecast; null where a feature is missing."""
+    rows = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="_inputs", handleInvalid="keep").transform(features)
+    scored = LinearRegressionModel.load(path).setFeaturesCol("_inputs").transform(rows)
+    return scored.withColumn(FORECAST, F.when(complete_features(), F.col(FORECAST))).drop("_inputs")
+
+
+def run_shared_forecasts(spark: SparkSession, tables_dir: str, output_dir: str, run_id: str, cutoff: dt.datetime) -> DataFrame:
+    """Train the shared model on everything known at ``cutoff``, keep it under
+    ``output_dir/model``, and forecast the later candles of symbols without a
+    model of their own into ``output_dir/forecasts``, replaced when ``run_id``
+    runs again. Returns the stored forecasts of the run."""
+    out, start = output_dir.rstrip("/"), int(cutoff.timestamp())
+    series = feature_table(C.versions(archive(spark, tables_dir), decoded_topic_once(spark, tables_dir)), keep_position=True)
+    kept = materialize(series.select("symbol", "interval_start", "series_pos", *FEATURE_COLUMNS))
+    then = F.struct(F.col("realized_vol_60").alias("target"), F.col("interval_start").alias("known"))
+    known = with_target(kept.withColumn("then", then), "then", HORIZON_ROWS, "later").where(F.col("later.known") < start)
+    examples = materialize(known.where(complete_features() & F.col("later.target").isNotNull()).select(*FEATURE_COLUMNS, "later.target"))
+    modelled = read_table(spark, tables_dir, "tree_nodes").select("symbol").distinct()
+    open_rows = kept.where(F.col("interval_start") >= start).join(modelled, "symbol", "left_anti")
+    if examples.isEmpty():
+        scored = open_rows.withColumn(FORECAST, F.lit(None).cast("double"))
+    else:
+        fit_shared_model(examples, f"{out}/model")
+        scored = score_shared_model(open_rows, f"{out}/model")
+    overwrite_partitions(scored.select("symbol", "interval_start", FORECAST, risk_band(F.col(FORECAST)).alias("risk_signal"),
+                                       F.lit(run_id).alias("run_id")), f"{out}/forecasts", ["run_id"])
+    schema = f"symbol string, interval_start long, {FORECAST} double, risk_signal string, run_id string"
+    return read_or_empty(spark, f"{out}/forecasts", schema).where(F.col("run_id") == run_id).drop("run_id")
+
+
+def forecast_unmodelled_symbols(spark: SparkSession, tables_dir: str,
+                                cutoff: dt.datetime = dt.datetime(2026, 3, 12, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Forecast candles from ``cutoff`` on for symbols that have no model, by
+    one model trained on the earlier candles of all symbols."""
+    return run_shared_forecasts(spark, tables_dir, job_folder(spark, "forecast_unmodelled_symbols"), "run", cutoff)
