@@ -51,3 +51,22 @@ def test_every_token_is_packed_once(spark, tokenizers, odd_docs, no_docs, target
     for _, rows in pieces.sort_values("offset").groupby("sequence_id"):
         assert rows.offset.tolist() == [0, *rows.length.cumsum().tolist()[:-1]]
     assert packing.pack(no_docs, ranks).count() == 0
+
+
+def test_every_window_keeps_the_target_proportions(spark, tokenizers):
+    rows = [(i, f"some words of text number {i} " * (1 + i % 7), "a" if i % 5 == 0 else "b" if i % 5 < 4 else "c") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ranks = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    source = {i: s for i, _, s in rows}
+    pieces = packing.pack(docs, ranks, length=64, targets={"a": 0.5}, window=4096, quantum=64).toPandas()
+    pieces["source"] = pieces.doc_id.map(source)
+    tokens = pieces.groupby("source").length.sum()
+    rest = tokens["b"] / (tokens["b"] + tokens["c"])
+    windows = pieces.assign(window=pieces.sequence_id * 64 // 4096).pivot_table(index="window", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = windows.iloc[:int(tokens["a"] // 2048) - 1]
+    assert len(full) > 2
+    for _, window in full.iterrows():
+        assert window["a"] / 4096 == pytest.approx(0.5, abs=0.05) and window["b"] / 4096 == pytest.approx(0.5 * rest, abs=0.05)
+    for wrong in ({"a": 0.0}, {"a": 0.7, "b": 0.7}):
+        with pytest.raises(ValueError):
+            packing.pack(docs, ranks, targets=wrong)

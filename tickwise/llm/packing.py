@@ -59,12 +59,16 @@ def _tokenised(docs: DataFrame, rank_file: str, end_id: int, source: str) -> Dat
 def _turns(sizes: DataFrame, targets: dict[str, float] | None, window: int, quantum: int) -> DataFrame:
     """Per source: ``rounds`` until its queue is empty, number of ``turns`` in
     them, tokens per turn (``step``) and how many turns have one more."""
-    share = F.col("tokens") / F.col("total")
-    if targets:
-        given = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
-        share = F.coalesce(given[F.col("source")], share)
-    total = sizes.agg(F.sum("n").alias("total"))
-    queues = sizes.groupBy("source").agg(F.sum("n").alias("tokens")).join(F.broadcast(total))
+    if targets and (min(targets.values()) <= 0 or sum(targets.values()) > 1 + 1e-9):
+        raise ValueError("targets must be above 0 and add up to 1 at most; leave out documents that are not to be packed")
+    queues = sizes.groupBy("source").agg(F.sum("n").alias("tokens"))
+    aimed = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])[F.col("source")] if targets else F.lit(None).cast("double")
+    queues = queues.withColumn("aimed", aimed)
+    total = queues.agg(F.coalesce(F.sum("aimed"), F.lit(0.0)).alias("taken"), F.sum(F.when(F.col("aimed").isNull(), F.col("tokens"))).alias("others"))
+    queues = queues.join(F.broadcast(total))
+    # Sources without a target divide what the others leave, by their size.
+    left = F.greatest(1 - F.col("taken"), F.lit(1e-3))
+    share = F.coalesce("aimed", left * F.col("tokens") / F.col("others"))
     rounds = F.greatest(F.lit(1), F.ceil(F.col("tokens") / (share * window))).cast("long")
     return (queues.withColumn("rounds", rounds)
             .withColumn("turns", F.greatest(F.lit(1), F.least("rounds", F.expr(f"tokens div {quantum}"))))
@@ -79,8 +83,9 @@ def pack(docs: DataFrame, rank_file: str, length: int = 1024, end_id: int = 0, s
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and the packed
     ``ids`` (little-endian unsigned 32-bit integers). Each token lies in one
     piece; only the last sequence can be short. ``targets`` gives proportions
-    by source; by default each source keeps its own share, so all queues end
-    together. Null texts count as empty, null sources as one source.
+    by source (above 0, adding up to 1 at most); sources without one divide the
+    rest by their size. Every window keeps them until a queue is empty. By default
+    each source keeps its own share, so all queues end together. Null texts count as empty, null sources as one source.
     """
     tokens = _tokenised(docs, rank_file, end_id, source)
     sizes = tokens.select("row", "source", "n")
