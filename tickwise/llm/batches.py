@@ -26,11 +26,11 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``CHUNK_BYTES`` of text: very long
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text: very long
     documents must not add up to a batch that fills a worker's memory."""
     for batch in batches:
-        rows = max(1, int(batch.num_rows * CHUNK_BYTES / max(1, batch.column(text).nbytes)))
+        rows = max(1, int(batch.num_rows * size / max(1, batch.column(text).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 
