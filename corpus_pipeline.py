@@ -36,7 +36,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document, the one of smallest ``doc_id``, of each group of near
-    duplicates. Rows without a ``doc_id`` stay."""
+    duplicates. Rows without a ``doc_id`` stay, and so do all rows that share a
+    ``doc_id`` that is kept."""
     first, kept = unused(docs, "_first"), simhash.near_duplicates(docs, shingle=3, radius=3)
     firsts = kept.where("doc_id = component_id").select(F.col("doc_id").alias(first)).distinct()
     return docs.join(firsts, F.col("doc_id") == F.col(first), "left_semi").unionByName(docs.where("doc_id is null"))
