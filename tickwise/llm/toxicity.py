@@ -4,9 +4,9 @@ Many weak voters look at a text: each fires if the text has a word of a small
 lexicon, or a word that starts with a certain pattern. Patterns are mined from
 labelled rows, since insults inflect and lexicons miss languages. A generative
 model of the votes estimates by expectation maximisation how often each voter
-fires on toxic and on clean texts, and which voters merely repeat each other;
-given labels are one more, accurate voter. A linear classifier over word
-beginnings then learns from the posterior labels, and it alone scores texts.
+fires on toxic and on clean texts, and which voters merely repeat each other.
+It never sees the given labels, which may be wrong. A linear classifier over
+word beginnings then learns from the posterior labels, and it alone scores texts.
 """
 
 from __future__ import annotations
@@ -63,11 +63,12 @@ def _vocabularies(docs: DataFrame) -> DataFrame:
     return map_texts(docs, lambda texts: {"text": [" ".join(sorted(set(WORDS.findall(t.lower())))) for t in texts]}, "text string")
 
 
-def _marks(docs: DataFrame, known: DataFrame, most: int, least_gain: float = 8.0) -> list[str]:
-    """Word beginnings that mark toxic rows, the strongest evidence first: how
-    much likelier they are there, in nats, times the rows that hold them. Under
-    ``least_gain`` chance alone finds some in a large vocabulary. Labels grow
-    with the corpus, so they are never broadcast."""
+def _marks(docs: DataFrame, known: DataFrame, least_ratio: float, least_gain: float = 8.0) -> list[str]:
+    """All word beginnings that are at least ``least_ratio`` times as frequent in
+    toxic rows as in clean ones, whatever the size of the table. Their evidence,
+    the log of that ratio times the toxic rows that hold them, must reach
+    ``least_gain``, since chance alone finds some in a large vocabulary. Labels
+    grow with the corpus, so they are never broadcast."""
     def count(batches):
         for batch in chunks(batches):
             held: dict[str, list[int]] = {}
@@ -82,29 +83,43 @@ def _marks(docs: DataFrame, known: DataFrame, most: int, least_gain: float = 8.0
     n = {r["toxic"]: r["count"] for r in rows}
     found = _vocabularies(docs).join(known.hint("merge"), "doc_id").select("toxic", "text").mapInArrow(count, "mark string, bad long, good long").groupBy("mark").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad > 1")
-    gain = F.col("bad") * F.log((F.col("bad") + 0.1) / (F.col("good") + 0.5) * (n.get(0, 0) + 1) / (n.get(1, 0) + 1))
-    return [r["mark"] for r in found.where(gain >= least_gain).orderBy(gain.desc(), "mark").limit(most).collect()]
+    ratio = (F.col("bad") + 0.1) / (F.col("good") + 0.5) * (n.get(0, 0) + 1) / (n.get(1, 0) + 1)
+    marked = found.where((ratio >= least_ratio) & (F.col("bad") * F.log(ratio) >= least_gain))
+    return sorted(r["mark"] for r in marked.select("mark").collect())
 
 
-def posterior_labels(votes: np.ndarray, given: np.ndarray, turns: int = 30) -> np.ndarray:
-    """Probability of toxicity per row from binary votes (rows x voters), by EM.
+def _independence(votes: np.ndarray, y: np.ndarray, alike: float = 0.8) -> np.ndarray:
+    """Weight of each voter's evidence: less the more voters fire along with it
+    inside the classes, since they repeat each other. The mean vote weighs one."""
+    sure = y > 0.5
+    rest = votes - np.where(sure[:, None], votes[sure].mean(0) if sure.any() else 0, votes[~sure].mean(0) if not sure.all() else 0)
+    rest /= np.sqrt((rest ** 2).sum(0)) + 1e-6
+    same = rest.T @ rest
+    weight = 1 / np.sqrt(np.maximum(1, np.where(same > alike, same, 0).sum(0)))
+    return weight * votes.sum() / max(1e-9, (votes @ weight).sum())
 
-    A voter's evidence is divided by its redundancy: one plus its correlations
-    with the other voters within the classes, so repeated evidence counts once.
+
+def posterior_labels(votes: np.ndarray, balance: float, turns: int = 50) -> np.ndarray:
+    """Probability of toxicity per row from votes alone (rows x voters), by EM.
+
+    No label of a row is seen, only ``balance``, the share of toxic rows. At
+    first, rows with more votes count as likelier toxic. Each turn estimates how
+    often every voter fires in either class, and from that the rows again. A
+    silent voter says nothing: most know one language only.
     """
-    votes = np.column_stack([votes, given]).astype(float)
-    y = np.clip(given.astype(float), 0.02, 0.98)
-    for _ in range(turns):
-        fires = [((w[:, None] * votes).sum(0) + 0.1) / (w.sum() + 1.0) for w in (1 - y, y)]
-        rest = votes - np.where(y[:, None] > 0.5, fires[1], fires[0])
-        scale = np.sqrt((rest ** 2).mean(0)) + 1e-6
-        same = (rest.T @ rest) / len(votes) / scale / scale[:, None]
-        weight = 1 / (1 + np.clip(same - np.eye(len(same)), 0, 1).sum(0))
-        weight[-1] = 1
-        on, off = np.log(fires[1] / fires[0]), np.log((1 - fires[1]) / (1 - fires[0]))
-        prior = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
-        odds = prior + votes @ (weight * on) + (1 - votes) @ (weight * off)
-        y = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    votes = votes.astype(np.float32)
+    fired = votes.sum(1)
+    y, weight = fired / (fired + 1), np.ones(votes.shape[1], np.float32)
+    for turn in range(turns):
+        if turn % 10 == 0:
+            weight = _independence(votes, y).astype(np.float32)
+        fires = [(w.astype(np.float32) @ votes + 0.1) / (w.sum() + 1) for w in (1 - y, y)]
+        evidence = votes @ (weight * np.log(fires[1] / fires[0]))
+        low, high = -60.0, 60.0
+        for _ in range(40):  # the prior odds at which the classes have the given balance
+            prior = (low + high) / 2
+            y = 1 / (1 + np.exp(-np.clip(evidence + prior, -30, 30)))
+            low, high = (low, prior) if y.mean() > balance else (prior, high)
     return y
 
 
@@ -124,13 +139,13 @@ def _logistic(held: list[np.ndarray], names: list[str], y: np.ndarray, decay: fl
 
 
 def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, rows: int = 20_000,
-        voters: int = 64, features: int = 1024) -> Classifier:
+        least_ratio: float = 16.0) -> Classifier:
     """Train on labelled documents; ``allowed`` (over ``doc_id``) says whose
     labels may be seen.
 
-    Patterns are counted over all of them. The label model, with ``voters``
-    mined voters beside the lexicon, and the classifier, with ``features``
-    inputs, are fitted on at most ``rows`` of them, drawn by a hash of the id.
+    Patterns are counted over all of them (see ``_marks`` for ``least_ratio``).
+    The label model and the classifier, over the patterns and the lexicon, are
+    fitted on at most ``rows`` of them, drawn by a hash of the id.
     Rows with a null label or text are left out. Without toxic labels only the
     lexicon speaks.
     """
@@ -138,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, rows:
     readable = docs.where("text is not null").select("doc_id", "text")
     if allowed is not None:
         known, readable = known.where(allowed), readable.where(allowed)
-    mined = _marks(readable, known, features)
+    mined = _marks(readable, known, least_ratio)
     lexicon = [w[:STARTS[-1]] if len(w) >= STARTS[-1] else w + " " for w in LEXICON]
     names = list(dict.fromkeys(lexicon + mined))
     number = {g: i for i, g in enumerate(names)}
@@ -155,10 +170,10 @@ def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, rows:
     given = sample["toxic"].to_numpy(dtype=float)
     if not given.sum():
         return Classifier(dict.fromkeys(lexicon, 4.0), -3.0)
-    votes = np.zeros((len(held), min(len(names), len(lexicon) + voters)), dtype=bool)
+    votes = np.zeros((len(held), len(names)), dtype=bool)
     for row, own in enumerate(held):
-        votes[row, own[own < votes.shape[1]]] = True
-    return _logistic(held, names, posterior_labels(votes, given))
+        votes[row, own] = True
+    return _logistic(held, names, posterior_labels(votes, given.mean()))
 
 
 def toxic_score(classifier: Classifier) -> Column:
