@@ -20,7 +20,7 @@ from tickwise.operators.prefix import running_sums
 from tickwise.session import materialize
 
 
-def _number_values(freq: DataFrame, group: str) -> DataFrame:
+def number_values(freq: DataFrame, group: str) -> DataFrame:
     """(group, v) distinct -> (group, v, idx) with idx 0.. in value order."""
     distinct = freq.select(group, "v").distinct()
     ordered = distinct.repartitionByRange(group, "v").sortWithinPartitions(group, "v").select(
@@ -41,7 +41,7 @@ def running_quantile(values: DataFrame, markers: DataFrame, q: float, group: str
     quantile), n being the weight so far and quantile null when n is 0."""
     freq = materialize(values.groupBy(group, order, F.col(value).alias("v")).agg(
         F.sum(weight).cast("long").alias("f")))
-    numbered = _number_values(freq, group)
+    numbered = number_values(freq, group)
     points = materialize(freq.join(numbered, [group, "v"]).select(
         group, F.col(order).alias("y"), F.col("idx").alias("m"), "f"))
     # Weight so far at every marker: running totals over value rows and markers together.
