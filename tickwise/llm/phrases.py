@@ -67,7 +67,7 @@ def _hashes(text: str, lengths: np.ndarray) -> np.ndarray:
 
 
 def fingerprint(text: str) -> str:
-    """Three hexadecimal digits per bin; empty for an empty text."""
+    """Four hexadecimal digits per bin; empty for an empty text."""
     if not text:
         return ""
     found = phrases(text)
@@ -78,7 +78,7 @@ def fingerprint(text: str) -> str:
     source = full[np.searchsorted(full, np.arange(BINS)) % len(full)]
     away = (source - np.arange(BINS)) % BINS
     values = (least[source] + away.astype(np.uint64) * np.uint64(0x5BD1E995)) * np.uint64(BASE)
-    return "".join(map("%03x".__mod__, (values >> np.uint64(52)).tolist()))
+    return "".join(map("%04x".__mod__, (values >> np.uint64(48)).tolist()))
 
 
 @F.pandas_udf(StringType())
@@ -92,5 +92,5 @@ def likeness(a: Column, b: Column) -> Column:
     """Share of equal positions of two fingerprints, from 0 to 1. Two empty
     texts are alike (1); an empty and a non-empty one are not (0)."""
     same = F.aggregate(F.sequence(F.lit(0), F.lit(BINS - 1)), F.lit(0), lambda n, i: n + F.when(
-        F.substring(a, i * 3 + 1, F.lit(3)) == F.substring(b, i * 3 + 1, F.lit(3)), 1).otherwise(0))
+        F.substring(a, i * 4 + 1, F.lit(4)) == F.substring(b, i * 4 + 1, F.lit(4)), 1).otherwise(0))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(same / F.lit(float(BINS)))
