@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tickwise.operators import drift
 from tickwise.operators.drift import distance_from_earlier_days
 from tickwise.operators.scoring import FORECAST, score_tree_models
 from tickwise.plans import monitoring
@@ -21,6 +22,16 @@ def test_distance_of_small_sets(spark):
     assert distance_from_earlier_days(spark.createDataFrame(rows[:0], "series string, day date, value double")).count() == 0
 
 
+def test_tasks_grow_with_the_values_compared(spark, monkeypatch):
+    rows = [("a", dt.date(2026, 1, 1 + i % 4), float(i * 7 % 40)) for i in range(40)]
+    values = spark.createDataFrame(rows, "series string, day date, value double")
+    want = sorted(map(tuple, distance_from_earlier_days(values).collect()))
+    monkeypatch.setattr(drift, "TASK_ROWS", 10)
+    shared = distance_from_earlier_days(values)
+    assert len(want) == 3 and sorted(map(tuple, shared.collect())) == want
+    assert shared.rdd.getNumPartitions() == 9  # 40 values on two levels
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_drift_equals_comparing_all_values(spark, request, which):
     tables = request.getfixturevalue(which)

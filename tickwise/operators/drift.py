@@ -19,17 +19,20 @@ from tickwise.session import materialize
 SERIES_DAY = ["series", "day"]
 
 
-def _earlier_at_most(points: DataFrame, days: int) -> DataFrame:
-    """(series, day, idx, _below): the weight ``f`` of earlier days at or under
-    each value. ``day`` counts from 0 to ``days`` - 1."""
-    levels = max(1, (days - 1).bit_length())
-    halves = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).select(
-        "series", "day", "idx", "_level", F.expr("shiftright(day, _level + 1)").alias("_span"),
-        (F.expr("shiftright(day, _level)") % 2 == 1).alias("_later"), "f")
+#: Rows that one task sorts and adds up at a time.
+TASK_ROWS = 500_000
+
+
+def _earlier_at_most(points: DataFrame, levels: int, tasks: int) -> DataFrame:
+    """``points`` with ``_below``: the weight ``f`` of earlier days at or under
+    each value. ``day`` counts from 0 and has at most ``levels`` binary digits.
+    Day 0 has no earlier days and drops out. Days stay whole within a task."""
+    halves = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).withColumns({
+        "_span": F.expr("shiftright(day, _level + 1)"), "_later": F.expr("shiftright(day, _level)") % 2 == 1})
     told = halves.withColumn("_told", F.when(F.col("_later"), 0).otherwise(F.col("f")))
-    counted = running_sums(told, ["series", "_level", "_span"], "idx", {"_below": "_told"})
-    return counted.groupBy(*SERIES_DAY, "idx").agg(
-        F.coalesce(F.sum(F.when(F.col("_later"), F.col("_below"))), F.lit(0)).alias("_below"))
+    counted = running_sums(told, ["series", "_level", "_span"], "idx", {"_below": "_told"}, tasks=tasks)
+    return counted.where("_later").repartition(tasks, *SERIES_DAY).groupBy(*SERIES_DAY, "idx").agg(
+        F.max("f").alias("f"), F.max("_equal").alias("_equal"), F.sum("_below").alias("_below"))
 
 
 def distance_from_earlier_days(values: DataFrame) -> DataFrame:
@@ -50,9 +53,9 @@ def distance_from_earlier_days(values: DataFrame) -> DataFrame:
     sizes = points.groupBy(*SERIES_DAY).agg(F.sum("f").alias("day_values")).withColumn(
         "earlier_values", F.sum("day_values").over(before)).where("earlier_values > 0")
     upto = Window.partitionBy(*SERIES_DAY).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    days = (last - first).days + 1 if first != last else 1
-    placed = points.withColumn("_own", F.sum("f").over(upto)).join(
-        _earlier_at_most(points.select(*SERIES_DAY, "idx", "f"), days), [*SERIES_DAY, "idx"]).join(sizes, SERIES_DAY)
+    levels = max(1, (last - first).days.bit_length()) if first != last else 1
+    tasks = 1 + points.count() * levels // TASK_ROWS
+    placed = _earlier_at_most(points, levels, tasks).withColumn("_own", F.sum("f").over(upto)).join(sizes, SERIES_DAY)
 
     def gap(own, below):
         return F.abs(own / F.col("day_values") - below / F.col("earlier_values"))
