@@ -99,6 +99,28 @@ def test_topic_replay_in_one_batch_equals_batch_features(spark, small, tmp_path)
     assert not os.path.isdir(staged) or os.listdir(staged) == []
 
 
+def test_replay_in_small_batches_takes_few_jobs_each(spark, small, tmp_path, monkeypatch):
+    from tickwise.streaming import live
+
+    top = spark.read.parquet(f"{small}/candle_topic.parquet").agg(F.max("offset")).first()[0]
+    size, context = top // 6 + 1, spark.sparkContext
+
+    def replay(name):
+        context.setJobGroup(name, name)
+        try:
+            found = live.replay_topic_in_batches_job(spark, small, str(tmp_path / name), size=size)
+            jobs = len(context.statusTracker().getJobIdsForGroup(name))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return sorted(map(str, found.collect())), found.select("batch").distinct().count(), jobs
+
+    rows, batches, jobs = replay("short")
+    assert batches == 6 and jobs <= 6 * 6 + 12
+    # Batches too long for one task a symbol go another way to the same rows.
+    monkeypatch.setattr(live, "SHORT_BATCH", 0)
+    assert replay("long")[0] == rows
+
+
 def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
     for name in ("trades", "candle_topic", "feed_frames", "candles"):
         spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
