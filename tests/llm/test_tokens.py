@@ -1,6 +1,7 @@
 """Encoding and packing against the public tokenizer libraries."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -33,6 +34,28 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokenizers, odd_docs,
         assert bytes(r.ids) == public.encode_to_numpy(bytes(r.decoded).decode()).astype("<u4").tobytes()
 
 
+def test_encoder_keeps_nothing_of_the_texts_it_coded(tokenizers):
+    import tiktoken
+
+    ranks = load_ranks(os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+    encoder = bpe.BytePairEncoder(bpe.PerfectHash(ranks))
+    public = tiktoken.Encoding("public", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    # Made-up words, all different, some of them long and with many equal pairs.
+    syllables = ["tion", "the", "é", "aa", "ab", "ing", "ß", "日本", "x", "ll"]
+    random = np.random.default_rng(1)
+    texts = [" ".join("".join(random.choice(syllables, n)) for n in random.integers(2, 9, 300)) for _ in range(200)]
+    texts += ["".join(random.choice(syllables[3:5], n)) for n in range(1, 150)]
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        found = encoder.encode(texts)
+        assert found == [public.encode_to_numpy(t).astype("<u4").tobytes() for t in texts]
+        del found
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("targets", [None, {"a": 0.5}])
 def test_every_token_is_packed_once(spark, tokenizers, odd_docs, no_docs, targets):
     from tokenizers import Tokenizer
